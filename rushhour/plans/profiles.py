@@ -57,3 +57,241 @@ def gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_bronze(spark, inp.snapshot_rows(), inp.catalogs(), f"{base}/bronze")
     write_silver(spark, f"{base}/bronze", f"{base}/silver")
     return write_gold(spark, f"{base}/silver", f"{base}/gold").select(*GOLD_COLUMNS)
+
+
+def _readings(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
+    return typed_readings(Inputs(spark, tables_dir).snapshot_rows(), keep=keep)
+
+
+def local_hour_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed readings at the nine target local hours, with consolidated coordinates.
+
+    One row per kept line. The catalog join runs on every kept line, so the
+    catalog side is broadcast only behind a size check; beyond it, adaptive
+    execution splits the hot locations' partitions.
+    """
+    inp = Inputs(spark, tables_dir)
+    kept = filter_hours(typed_readings(inp.snapshot_rows()))
+    joined = attach_locations(kept, consolidate_catalogs(inp.catalogs()))
+    return joined.select("id", "ts", "local_ts", "hour_mx", "traffic_value", "Coordx", "Coordy")
+
+
+LOCAL_HOUR_READINGS_SQL = with_ctes(READINGS, LOCATIONS) + f"""
+SELECT r.id_int_ AS id, r.ts_ AS ts, r.local_ts_ AS local_ts, r.hour_mx_ AS hour_mx, r.v_ AS traffic_value,
+       l.Coordx, l.Coordy
+FROM local_readings r LEFT JOIN locations l ON r.id_int_ = l.id
+WHERE r.hour_mx_ IN {TARGET_HOURS_SQL}
+"""
+
+
+def distinct_local_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Local hours present before and after the target-hour filter, with line counts.
+
+    Lines are counted per file first; the hour of each file is then derived
+    once per file.
+    """
+    from rushhour.operators.census import per_file
+    from rushhour.functions.stamps import to_local
+
+    f = per_file(Inputs(spark, tables_dir).snapshot_rows()).select("n_lines", F.hour(to_local("ts")).alias("hour_mx"))
+    counts = f.groupBy("hour_mx").agg(F.sum("n_lines").cast("bigint").alias("n_lines"))
+    before = counts.select(F.lit("before").alias("stage"), "hour_mx", "n_lines")
+    after = filter_hours(counts).select(F.lit("after").alias("stage"), "hour_mx", "n_lines")
+    return before.unionByName(after)
+
+
+DISTINCT_LOCAL_HOURS_SQL = with_ctes(READINGS) + f"""
+SELECT 'before' AS stage, hour_mx_ AS hour_mx, count(*) AS n_lines FROM local_readings GROUP BY hour_mx_
+UNION ALL
+SELECT 'after', hour_mx_, count(*) FROM local_readings WHERE hour_mx_ IN {TARGET_HOURS_SQL} GROUP BY hour_mx_
+"""
+
+
+def _hourly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    long = hourly_mean_op(filter_hours(typed_readings(inp.snapshot_rows())))
+    return attach_locations(long, consolidate_catalogs(inp.catalogs())).select(
+        "id", "hour_mx", "traffic_mean", "n_values", "Coordx", "Coordy"
+    )
+
+
+def hourly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean congestion per location and target local hour, long form, with coordinates."""
+    return _hourly_mean(spark, tables_dir)
+
+
+HOURLY_MEAN_SQL = with_ctes(READINGS, LOCATIONS) + f"""
+, m AS (SELECT id_int_ AS id, hour_mx_ AS hour_mx, avg(v_) AS traffic_mean, count(v_) AS n_values
+        FROM local_readings WHERE hour_mx_ IN {TARGET_HOURS_SQL} GROUP BY 1, 2)
+SELECT m.id, m.hour_mx, m.traffic_mean, m.n_values, l.Coordx, l.Coordy
+FROM m LEFT JOIN locations l ON m.id = l.id
+"""
+
+
+def reading_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location and target hour: lines, usable values, zeros, local dates and files."""
+    from rushhour.functions.stamps import local_date
+
+    r = filter_hours(_readings(spark, tables_dir, keep=["file_path"]))
+    return r.groupBy("id", "hour_mx").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count("traffic_value").alias("n_values"),
+        F.count_if(F.col("traffic_value") == 0).alias("n_zero"),
+        F.count_distinct(F.to_date("local_ts")).alias("n_dates"),
+        F.count_distinct("file_path").alias("n_files"),
+    )
+
+
+READING_SUPPORT_SQL = with_ctes(READINGS) + f"""
+SELECT id_int_ AS id, hour_mx_ AS hour_mx, count(*) AS n_lines, count(v_) AS n_values,
+       count(*) FILTER (WHERE v_ = 0) AS n_zero, count(DISTINCT CAST(local_ts_ AS DATE)) AS n_dates,
+       count(DISTINCT file_path) AS n_files
+FROM local_readings WHERE hour_mx_ IN {TARGET_HOURS_SQL} GROUP BY 1, 2
+"""
+
+
+def zero_share_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of usable readings that are exactly zero at each local hour."""
+    r = _readings(spark, tables_dir).where(F.col("ts").isNotNull())
+    per = r.groupBy("hour_mx").agg(
+        F.count("traffic_value").alias("n_values"), F.count_if(F.col("traffic_value") == 0).alias("n_zero")
+    )
+    return per.withColumn(
+        "zero_share", F.when(F.col("n_values") > 0, F.col("n_zero") / F.col("n_values"))
+    )
+
+
+ZERO_SHARE_PER_HOUR_SQL = with_ctes(READINGS) + """
+SELECT hour_mx_ AS hour_mx, count(v_) AS n_values, count(*) FILTER (WHERE v_ = 0) AS n_zero,
+       CASE WHEN count(v_) > 0 THEN (count(*) FILTER (WHERE v_ = 0)) / count(v_) END AS zero_share
+FROM local_readings WHERE ts_ IS NOT NULL GROUP BY 1
+"""
+
+
+def color_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of the predominant colour (trimmed, lower case) at each local hour."""
+    r = _readings(spark, tables_dir, keep=[F.lower(F.trim("predominant_color")).alias("color")])
+    per = r.where(F.col("ts").isNotNull()).groupBy("hour_mx", "color").agg(F.count(F.lit(1)).alias("n_lines"))
+    w = Window.partitionBy("hour_mx")
+    return per.withColumn("share", F.col("n_lines") / F.sum("n_lines").over(w))
+
+
+COLOR_SHARE_BY_HOUR_SQL = with_ctes(READINGS) + """
+, c AS (SELECT hour_mx_ AS hour_mx, lower(trim(predominant_color)) AS color, count(*) AS n_lines
+        FROM local_readings WHERE ts_ IS NOT NULL GROUP BY 1, 2)
+SELECT hour_mx, color, n_lines, n_lines / sum(n_lines) OVER (PARTITION BY hour_mx) AS share FROM c
+"""
+
+
+def peak_hour_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The target local hour at which each location's profile peaks, ties to the earlier hour."""
+    gold = gold_profile(spark, tables_dir)
+    cands = [F.when(F.col(hour_column(h)).isNotNull(), F.struct(F.col(hour_column(h)).alias("v"), F.lit(-h).alias("neg_h"))) for h in TARGET_HOURS]
+    best = F.greatest(*cands)
+    n = None
+    for h in TARGET_HOURS:
+        term = F.col(hour_column(h)).isNotNull().cast("int")
+        n = term if n is None else n + term
+    return gold.select(
+        "id",
+        (-best["neg_h"]).cast("int").alias("peak_hour"),
+        best["v"].alias("peak_mean"),
+        n.cast("int").alias("n_hours"),
+    )
+
+
+PEAK_HOUR_PER_LOCATION_SQL = f"""
+WITH gold AS ({GOLD_PROFILE_SQL}),
+long AS (
+  SELECT id, h, v FROM gold, LATERAL (VALUES {", ".join(f"({h}, traffic_{h:02d})" for h in TARGET_HOURS)}) t(h, v)
+)
+SELECT g.id,
+       CAST((SELECT arg_max(h, (v, -h)) FROM long WHERE long.id IS NOT DISTINCT FROM g.id AND v IS NOT NULL) AS INTEGER) AS peak_hour,
+       (SELECT max(v) FROM long WHERE long.id IS NOT DISTINCT FROM g.id) AS peak_mean,
+       CAST((SELECT count(v) FROM long WHERE long.id IS NOT DISTINCT FROM g.id) AS INTEGER) AS n_hours
+FROM gold g
+"""
+
+
+def top_congested_locations(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ten most congested locations at each target local hour (ties by smaller id)."""
+    m = _hourly_mean(spark, tables_dir).where(F.col("id").isNotNull() & F.col("traffic_mean").isNotNull())
+    w = Window.partitionBy("hour_mx").orderBy(F.col("traffic_mean").desc(), F.col("id"))
+    ranked = m.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    return ranked.select("hour_mx", "rank", "id", "traffic_mean", "Coordx", "Coordy")
+
+
+TOP_CONGESTED_LOCATIONS_SQL = f"""
+WITH m AS ({HOURLY_MEAN_SQL})
+SELECT hour_mx, CAST(rank AS INTEGER) AS rank, id, traffic_mean, Coordx, Coordy FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour_mx ORDER BY traffic_mean DESC, id) AS rank
+  FROM m WHERE id IS NOT NULL AND traffic_mean IS NOT NULL
+) WHERE rank <= 10
+"""
+
+
+def profile_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour-of-day profile per location separately for each UTC stamp year."""
+    inp = Inputs(spark, tables_dir)
+    r = typed_readings(inp.snapshot_rows()).withColumn("year_partition", F.year("ts"))
+    from rushhour.operators.profiles import hour_profile
+
+    prof = hour_profile(r, keys=["year_partition", "id"])
+    return attach_locations(prof, consolidate_catalogs(inp.catalogs())).select(
+        "year_partition", *GOLD_KEYS, *feature_columns()
+    )
+
+
+_YEAR_AVGS = ",\n".join(f"    avg(v_) FILTER (WHERE hour_mx_ = {h}) AS traffic_{h:02d}" for h in TARGET_HOURS)
+
+PROFILE_BY_YEAR_SQL = with_ctes(READINGS, LOCATIONS) + f"""
+, prof AS (
+  SELECT CAST(year(ts_) AS INTEGER) AS year_partition, id_int_ AS id,
+{_YEAR_AVGS}
+  FROM local_readings WHERE hour_mx_ IN {TARGET_HOURS_SQL}
+  GROUP BY 1, 2
+)
+SELECT p.year_partition, p.id, l.Coordx, l.Coordy, {_HOUR_COLS}
+FROM prof p LEFT JOIN locations l ON p.id = l.id
+"""
+
+
+def profile_drift_between_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of each location's mean at each target hour from 2024 to 2025."""
+    r = filter_hours(_readings(spark, tables_dir)).where(F.col("id").isNotNull())
+    r = r.withColumn("year", F.year("ts")).where(F.col("year").isin(2024, 2025))
+    per = r.groupBy("id", "hour_mx").agg(
+        F.avg(F.when(F.col("year") == 2024, F.col("traffic_value"))).alias("mean_2024"),
+        F.avg(F.when(F.col("year") == 2025, F.col("traffic_value"))).alias("mean_2025"),
+    )
+    both = per.where(F.col("mean_2024").isNotNull() & F.col("mean_2025").isNotNull())
+    return both.withColumn("diff", F.col("mean_2025") - F.col("mean_2024"))
+
+
+PROFILE_DRIFT_BETWEEN_YEARS_SQL = with_ctes(READINGS) + f"""
+SELECT * FROM (
+  SELECT id_int_ AS id, hour_mx_ AS hour_mx,
+         avg(v_) FILTER (WHERE year(ts_) = 2024) AS mean_2024,
+         avg(v_) FILTER (WHERE year(ts_) = 2025) AS mean_2025,
+         avg(v_) FILTER (WHERE year(ts_) = 2025) - avg(v_) FILTER (WHERE year(ts_) = 2024) AS diff
+  FROM local_readings WHERE hour_mx_ IN {TARGET_HOURS_SQL} AND id_int_ IS NOT NULL GROUP BY 1, 2
+) WHERE mean_2024 IS NOT NULL AND mean_2025 IS NOT NULL
+"""
+
+
+def preview_hourly_means(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The first ten hourly means in id and hour order (NULLs first), numbered."""
+    m = _hourly_mean(spark, tables_dir)
+    top = m.orderBy(F.col("id").asc_nulls_first(), F.col("hour_mx").asc_nulls_first()).limit(n)
+    w = Window.orderBy(F.col("id").asc_nulls_first(), F.col("hour_mx").asc_nulls_first())
+    return top.select(
+        F.row_number().over(w).cast("int").alias("pos"), "id", "hour_mx", "traffic_mean", "Coordx", "Coordy"
+    )
+
+
+PREVIEW_HOURLY_MEANS_SQL = f"""
+WITH m AS ({HOURLY_MEAN_SQL})
+SELECT CAST(row_number() OVER (ORDER BY id NULLS FIRST, hour_mx NULLS FIRST) AS INTEGER) AS pos,
+       id, hour_mx, traffic_mean, Coordx, Coordy
+FROM m ORDER BY id NULLS FIRST, hour_mx NULLS FIRST LIMIT 10
+"""
