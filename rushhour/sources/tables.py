@@ -81,3 +81,15 @@ class Inputs:
     def catalogs(self) -> list[DataFrame]:
         """The catalogs in priority order: the older export wins."""
         return [self.table("locpoints_2024"), self.table("locpoints_2025")]
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared work folder and continue from the stored copy.
+
+    Cuts the lineage before iterative or repeated use (model fits, several
+    statistics over one table), so a lost executor recomputes from storage
+    rather than from the raw lines.
+    """
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
