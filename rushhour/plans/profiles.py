@@ -295,3 +295,77 @@ SELECT CAST(row_number() OVER (ORDER BY id NULLS FIRST, hour_mx NULLS FIRST) AS
        id, hour_mx, traffic_mean, Coordx, Coordy
 FROM m ORDER BY id NULLS FIRST, hour_mx NULLS FIRST LIMIT 10
 """
+
+
+def approx_distinct_locations_per_hour(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct locations reporting at each local hour, from HLL sketches.
+
+    Each task builds a small mergeable sketch per hour and only the sketches
+    are shuffled, so the pass costs the same whatever the number of
+    locations; at small counts the sketch keeps exact coupons.
+    """
+    r = _readings(spark, tables_dir).where(F.col("id").isNotNull() & F.col("ts").isNotNull())
+    return r.groupBy("hour_mx").agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).alias("n_locations"))
+
+
+APPROX_DISTINCT_LOCATIONS_PER_HOUR_SQL = with_ctes(READINGS) + """
+SELECT hour_mx_ AS hour_mx, count(DISTINCT id_int_) AS n_locations
+FROM local_readings WHERE id_int_ IS NOT NULL AND ts_ IS NOT NULL GROUP BY 1
+"""
+
+
+def approx_metric_quantiles_per_hour(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the metric at each target hour.
+
+    ``percentile_approx`` keeps a bounded quantile summary per task (rank
+    error about 1/accuracy) and returns values that occur in the data.
+    """
+    r = filter_hours(_readings(spark, tables_dir)).where(F.col("traffic_value").isNotNull())
+    q = F.percentile_approx("traffic_value", [0.5, 0.9, 0.99], accuracy)
+    per = r.groupBy("hour_mx").agg(F.count(F.lit(1)).alias("n_values"), q.alias("_q"))
+    return per.select("hour_mx", "n_values", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+def approx_hot_locations(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Location ids holding at least ``min_share`` of the lines with a parsed id.
+
+    Counts are taken with partial aggregation (one row per id and task before
+    the shuffle), so they are exact at the cost of one cheap pass; the
+    share's denominator comes from the per-id table, never from the lines.
+    """
+    from rushhour.functions.parsing import to_int
+
+    ids = Inputs(spark, tables_dir).snapshot_rows().select(to_int("id").alias("id")).where(F.col("id").isNotNull())
+    per = ids.groupBy("id").agg(F.count(F.lit(1)).alias("n_lines"))
+    total = per.withColumn("_n", F.sum("n_lines").over(Window.partitionBy()))
+    return total.where(F.col("n_lines") >= F.lit(min_share) * F.col("_n")).select(
+        "id", "n_lines", (F.col("n_lines") / F.col("_n")).alias("share")
+    )
+
+
+APPROX_HOT_LOCATIONS_SQL = with_ctes(READINGS) + """
+, per AS (SELECT id_int_ AS id, count(*) AS n_lines FROM local_readings WHERE id_int_ IS NOT NULL GROUP BY 1),
+  tot AS (SELECT sum(n_lines) AS n FROM per)
+SELECT id, n_lines, n_lines / n AS share FROM per, tot WHERE n_lines >= 0.01 * n
+"""
+
+
+def approx_hourly_profile_sampled(spark: SparkSession, tables_dir: str, fraction: float = 0.01) -> DataFrame:
+    """Gold-shaped profiles estimated from a keyed 1 % sample of lines.
+
+    The sample is keyed on the whole line (file and fields), so it is
+    repeatable and independent of partitioning; the catalog join runs on the
+    per-location result only. ``n_sampled`` is the number of sampled lines
+    behind each row.
+    """
+    from rushhour.operators.quality import sample_rows
+    from rushhour.sources.files import SNAPSHOT_FIELDS
+
+    inp = Inputs(spark, tables_dir)
+    sampled = sample_rows(inp.snapshot_rows(), fraction, key=["file_path", *SNAPSHOT_FIELDS])
+    r = filter_hours(typed_readings(sampled))
+    prof = r.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_sampled"),
+        *[F.avg(F.when(F.col("hour_mx") == h, F.col("traffic_value"))).alias(hour_column(h)) for h in TARGET_HOURS],
+    )
+    return attach_locations(prof, consolidate_catalogs(inp.catalogs())).select(*GOLD_COLUMNS, "n_sampled")
