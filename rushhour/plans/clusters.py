@@ -28,14 +28,14 @@ FEATURES = feature_columns()
 ZCOLS = ["z_" + c for c in FEATURES]
 
 
-def stored_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _stored_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gold profile, written once under the work folder and read back."""
     inp = Inputs(spark, tables_dir)
     return materialize(spark, gold_profile_op(inp.snapshot_rows(), inp.catalogs()), "gold")
 
 
 def _z(spark: SparkSession, tables_dir: str) -> DataFrame:
-    z, _ = cl.standardized_profiles(stored_gold(spark, tables_dir), FEATURES)
+    z, _ = cl.standardized_profiles(_stored_gold(spark, tables_dir), FEATURES)
     return z
 
 
@@ -70,7 +70,7 @@ labelled AS (SELECT xs.*, lab.cluster_id, lab.distance FROM xs JOIN lab ON xs.id
 
 def fill_missing_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold rows with every missing hour as 0.0; coordinates untouched."""
-    x, cols = cl.zero_filled_profiles(stored_gold(spark, tables_dir), FEATURES)
+    x, cols = cl.zero_filled_profiles(_stored_gold(spark, tables_dir), FEATURES)
     return x.select("id", "Coordx", "Coordy", *cols)
 
 
@@ -137,7 +137,7 @@ CLUSTER_COUNT_SQL = _FIXED_CTES + "SELECT count(DISTINCT cluster_id) AS n_cluste
 
 def map_center(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map centre: mean latitude and longitude of located gold rows."""
-    return rep.map_center(stored_gold(spark, tables_dir))
+    return rep.map_center(_stored_gold(spark, tables_dir))
 
 
 MAP_CENTER_SQL = f"""
@@ -182,7 +182,7 @@ FROM r
 def cluster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored clusters layer: gold zero-filled, standardised, k-means with k=4, seed 42."""
     base = work_dir(spark, "cluster_job")
-    gold = stored_gold(spark, tables_dir)
+    gold = _stored_gold(spark, tables_dir)
     overwrite_table(gold, f"{base}/gold")
     return write_clusters(spark, f"{base}/gold", f"{base}/clusters", k=4, seed=42)
 
@@ -194,7 +194,7 @@ def cluster_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     there is none. Map points and the map centre are written beside it.
     """
     base = work_dir(spark, "cluster_report_job")
-    gold = stored_gold(spark, tables_dir)
+    gold = _stored_gold(spark, tables_dir)
     overwrite_table(gold, f"{base}/gold")
     write_clusters(spark, f"{base}/gold", f"{base}/clusters")
     labelled = read_parquet_tree(spark, f"{base}/clusters")
@@ -329,3 +329,54 @@ def score_profiles_with_saved_centres(spark: SparkSession, tables_dir: str, fit_
     centers = [list(map(float, c)) for c in KMeansModel.load(path).clusterCenters()]
     scored = cl.assign_clusters(zs(score_rows), ZCOLS, centers)
     return scored.select(F.lit(score_year).cast("int").alias("year_partition"), "id", "Coordx", "Coordy", "cluster_id", "distance")
+
+
+def nearest_profile_neighbors(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For each location, the five locations with the closest standardised daily profile.
+
+    All gold rows (the NULL id too) enter the standardisation; only rows
+    with an id take part in the search.
+    """
+    from rushhour.operators.similarity import nearest_neighbors
+
+    z = materialize(spark, _z(spark, tables_dir).where(F.col("id").isNotNull()).select(
+        "id", cl.features_array(ZCOLS).alias("vec")), "neighbor_points")
+    return nearest_neighbors(z, len(ZCOLS), k=k)
+
+
+_ZVEC = ", ".join(f"z{i}" for i in range(9))
+
+NEAREST_PROFILE_NEIGHBORS_SQL = f"""
+WITH gold AS ({GOLD_PROFILE_SQL}),
+xs AS (SELECT id, {_X} FROM gold),
+st AS (SELECT {_STATS} FROM xs),
+z AS (SELECT xs.id, {_ZS} FROM xs, st),
+p AS (SELECT id, [{_ZVEC}] AS v FROM z WHERE id IS NOT NULL),
+d AS (SELECT a.id, b.id AS neighbor_id,
+             sqrt(list_sum(list_transform(range(1, 10), lambda i: (a.v[i] - b.v[i]) * (a.v[i] - b.v[i])))) AS distance
+      FROM p a JOIN p b ON a.id <> b.id)
+SELECT id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY distance, neighbor_id) AS rank FROM d
+) WHERE rank <= 5
+"""
+
+
+def similar_profile_pairs(spark: SparkSession, tables_dir: str, min_r: float = 0.98) -> DataFrame:
+    """All location pairs whose hour-of-day curves correlate at r >= 0.98."""
+    from rushhour.operators.similarity import correlated_pairs
+
+    x, cols = cl.zero_filled_profiles(_stored_gold(spark, tables_dir), FEATURES)
+    pts = x.where(F.col("id").isNotNull()).select("id", cl.features_array(cols).alias("x"))
+    return correlated_pairs(pts, min_r)
+
+
+SIMILAR_PROFILE_PAIRS_SQL = f"""
+WITH gold AS ({GOLD_PROFILE_SQL}),
+xs AS (SELECT id, {_X} FROM gold WHERE id IS NOT NULL),
+long AS (SELECT id, i, [{", ".join(f"x{i}" for i in range(9))}][i] AS x FROM xs, range(1, 10) t(i)),
+nc AS (SELECT id FROM long GROUP BY id HAVING max(x) > min(x)),
+l2 AS (SELECT * FROM long WHERE id IN (SELECT id FROM nc))
+SELECT a.id AS id_a, b.id AS id_b, corr(a.x, b.x) AS r
+FROM l2 a JOIN l2 b ON a.i = b.i AND a.id < b.id
+GROUP BY a.id, b.id HAVING corr(a.x, b.x) >= 0.98
+"""

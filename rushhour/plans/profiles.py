@@ -308,7 +308,8 @@ def approx_distinct_locations_per_hour(spark: SparkSession, tables_dir: str, lg_
     return r.groupBy("hour_mx").agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).alias("n_locations"))
 
 
-APPROX_DISTINCT_LOCATIONS_PER_HOUR_SQL = with_ctes(READINGS) + """
+# Exact distinct locations per local hour, the target of the sketch estimate.
+DISTINCT_LOCATIONS_PER_HOUR_EXACT_SQL = with_ctes(READINGS) + """
 SELECT hour_mx_ AS hour_mx, count(DISTINCT id_int_) AS n_locations
 FROM local_readings WHERE id_int_ IS NOT NULL AND ts_ IS NOT NULL GROUP BY 1
 """

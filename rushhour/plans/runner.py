@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rushhour.operators.columns import DEFAULT_METRIC
+from rushhour.plans.sql_common import READINGS, TARGET_HOURS_SQL, with_ctes
 from rushhour.plans.jobs import write_bronze, write_clusters, write_gold, write_silver
 from rushhour.sources.tables import Inputs, path_exists, work_dir
 
@@ -87,3 +88,12 @@ def run_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     base = work_dir(spark, "run_all_layers")
     return run_layers(spark, inp.snapshot_rows(), inp.catalogs(), base)
+
+
+RUN_ALL_LAYERS_SQL = with_ctes(READINGS) + f"""
+, g AS (SELECT count(*) AS n FROM (SELECT DISTINCT id_int_ FROM local_readings WHERE hour_mx_ IN {TARGET_HOURS_SQL}))
+SELECT 'bronze' AS stage, count(*) AS n_rows FROM snapshot_rows
+UNION ALL SELECT 'silver', count(*) FROM snapshot_rows
+UNION ALL SELECT 'gold', n FROM g
+UNION ALL SELECT 'clusters', n FROM g
+"""
