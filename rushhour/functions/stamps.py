@@ -8,7 +8,7 @@ session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Local clock of the monitored metropolitan area.
@@ -92,3 +92,20 @@ def stamp_hour(stamp: Column | str) -> Column:
     """Characters 9-10 of a stamp as INT, with no zone shift and no range check."""
     s = _col(stamp)
     return F.when(F.length(s) >= 10, F.substring(s, 9, 2).try_cast("int"))
+
+
+def with_stamp(df: DataFrame, path: str = "file_path", out: str = "_stamp", keep: list | None = None) -> DataFrame:
+    """Add the stamp text of ``extract_stamp`` as a column, evaluating each pattern once.
+
+    The name's stamp is extracted in its own projection and the whole-path
+    search runs only for lines whose name has none; inlined, the same
+    regular expression would run again in every place the stamp is used.
+    """
+    cols = keep if keep is not None else df.columns
+    first = df.select(*cols, F.regexp_extract(file_name(path), _STAMP, 1).alias("_name_stamp"), F.col(path).alias("_path_for_stamp"))
+    return first.select(
+        *cols,
+        F.when(F.col("_name_stamp") != "", F.col("_name_stamp"))
+        .otherwise(F.regexp_extract(F.col("_path_for_stamp"), _STAMP, 1))
+        .alias(out),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rushhour.functions.parsing import to_double, to_int
-from rushhour.functions.stamps import DEFAULT_TZ, extract_stamp, hour_of_day, parse_stamp, to_local
+from rushhour.functions.stamps import DEFAULT_TZ, hour_of_day, parse_stamp, to_local, with_stamp
 from rushhour.operators.columns import DEFAULT_METRIC, TARGET_HOURS, filter_hours, hour_column, rename_hour_columns, require_columns
 
 
@@ -23,18 +23,23 @@ def typed_readings(rows: DataFrame, metric: str = DEFAULT_METRIC, tz: str = DEFA
     ``id`` is the parsed INT id, ``ts`` the stamp of the line's file (name
     first, then path) as UTC wall clock, ``local_ts``/``hour_mx`` the local
     clock and hour, ``traffic_value`` the measure as a finite DOUBLE.
+
+    The derivations are separate projections: the stamp text is extracted
+    once per line and referenced by the parse, instead of the regular
+    expressions being inlined into every part of the timestamp.
     """
     require_columns(rows, [metric, "file_path", "id"], "column")
-    ts = parse_stamp(extract_stamp("file_path"))
-    local = to_local(ts, tz)
-    return rows.select(
+    typed = rows.select(
         *keep,
         to_int("id").alias("id"),
-        ts.alias("ts"),
-        local.alias("local_ts"),
-        hour_of_day(local).alias("hour_mx"),
+        F.col("file_path").alias("_file_path"),
         to_double(metric).alias("traffic_value"),
     )
+    kept = [F.col(c) for c in typed.columns[: len(keep)]]
+    staged = with_stamp(typed, "_file_path", "_stamp", keep=[*kept, "id", "traffic_value"])
+    timed = staged.select(*kept, "id", parse_stamp("_stamp").alias("ts"), "traffic_value")
+    local = timed.select(*kept, "id", "ts", to_local("ts", tz).alias("local_ts"), "traffic_value")
+    return local.select(*kept, "id", "ts", "local_ts", hour_of_day("local_ts").alias("hour_mx"), "traffic_value")
 
 
 def with_local_hour(df: DataFrame, ts: str = "datatime_ts", tz: str = DEFAULT_TZ) -> DataFrame:
@@ -70,11 +75,16 @@ def hour_profile(readings: DataFrame, keys: Sequence[str] = ("id",), hours: Sequ
     """One wide row per key: the mean value at each listed hour, NULL if unseen.
 
     Conditional averages give the pivot in one aggregation and one shuffle,
-    with no discovery job for the pivot values.
+    with no discovery job for the pivot values. Keys with no line at a
+    listed hour are dropped after the aggregation, so the hour is computed
+    once per line and never re-derived in a pushed-down filter.
     """
-    return filter_hours(readings, hours, hour).groupBy(*keys).agg(
-        *[F.avg(F.when(F.col(hour) == h, F.col(value))).alias(hour_column(h)) for h in hours]
+    at = F.col(hour).isin(list(hours))
+    agg = readings.groupBy(*keys).agg(
+        F.count_if(at).alias("_kept"),
+        *[F.avg(F.when(F.col(hour) == h, F.col(value))).alias(hour_column(h)) for h in hours],
     )
+    return agg.where(F.col("_kept") > 0).drop("_kept")
 
 
 def pivot_hours(long: DataFrame, hours: Sequence[int] = TARGET_HOURS, keys: Sequence[str] = ("id", "Coordx", "Coordy")) -> DataFrame:

@@ -100,7 +100,7 @@ def correlated_pairs(points: DataFrame, min_r: float = 0.98, grid_dims: int = 3)
     centred = F.transform("x", lambda v: v - mean)
     norm = F.sqrt(F.aggregate(centred, F.lit(0.0), lambda acc, v: acc + v * v))
     unit = points.where(F.array_max("x") > F.array_min("x")).select(
-        "id", F.transform(centred, lambda v: v / norm).alias("vec")
+        "id", F.transform(centred, lambda v: F.try_divide(v, norm)).alias("vec")
     )
     radius = math.sqrt(max(2.0 - 2.0 * min_r, 0.0))
     cand = _probe(unit, unit, grid_dims, max(radius, 1e-9)).where(F.col("qid") < F.col("pid"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rushhour.functions.parsing import to_int
-from rushhour.functions.stamps import DEFAULT_TZ, extract_stamp, format_iso, parse_stamp, partition_year
+from rushhour.functions.stamps import DEFAULT_TZ, format_iso, parse_stamp, partition_year, with_stamp
 from rushhour.operators.columns import (
     DEFAULT_METRIC,
     TARGET_HOURS,
@@ -36,12 +36,8 @@ GOLD_KEYS = ["id", "Coordx", "Coordy"]
 
 def snapshot_lines(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Snapshot lines with the parsed INT id, the measures as text and the stamp text."""
-    return rows.select(
-        *keep,
-        to_int("id").alias("id"),
-        *MEASURES,
-        extract_stamp("file_path").alias("datatime"),
-    )
+    typed = rows.select(*keep, to_int("id").alias("id"), *MEASURES, F.col("file_path").alias("_file_path"))
+    return with_stamp(typed, "_file_path", "datatime", keep=[*[F.col(c) for c in typed.columns[: len(keep)]], "id", *MEASURES])
 
 
 def build_bronze(rows: DataFrame, catalogs: Sequence[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
