@@ -126,3 +126,14 @@ def fill_missing(df: DataFrame, cols: Sequence[str], value: float = 0.0) -> Data
 def drop_unlocated(df: DataFrame) -> DataFrame:
     """Rows with both coordinates present."""
     return df.where(F.col("Coordx").isNotNull() & F.col("Coordy").isNotNull())
+
+
+def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` rows, after an ascending sort with NULLs first when ``order_by`` is given.
+
+    A sort followed by a limit runs as a per-task top-n and a merge, never a
+    full sort.
+    """
+    if order_by:
+        df = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+    return df.limit(n)

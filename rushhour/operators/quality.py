@@ -156,3 +156,11 @@ def sample_files(files: DataFrame, n: int = 50, seed: int = 42) -> DataFrame:
     top = cand.orderBy("_h", "file_path").limit(n)
     w = Window.orderBy("_h", "file_path")
     return top.select(F.row_number().over(w).cast("int").alias("pick"), "file_path")
+
+
+def row_counts(stages: dict[str, DataFrame]) -> DataFrame:
+    """Rows at each named stage as ``(stage, n_rows)``, one aggregation per stage."""
+    from functools import reduce
+
+    parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("stage"), "n_rows") for name, df in stages.items()]
+    return reduce(lambda a, b: a.unionByName(b), parts)

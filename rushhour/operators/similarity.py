@@ -16,6 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rushhour.sources.tables import materialize
+
 
 def _sq_dist(a: str, b: str, n: int) -> Column:
     total = None
@@ -49,9 +51,12 @@ def nearest_neighbors(points: DataFrame, n_dims: int, k: int = 5, grid_dims: int
     length ``n_dims``). The grid width starts so that cells hold about one
     point; a point is settled once its k-th candidate lies within the width
     (nothing outside the probed cells can be closer) or once the cells span
-    all points. Unsettled points retry with the width doubled.
+    all points. Unsettled points retry with the width doubled. Each round's
+    result is stored under the work folder, so later rounds never replan or
+    recompute earlier ones.
     Returns ``(id, rank, neighbor_id, distance)``.
     """
+    spark = points.sparkSession
     grid_dims = min(grid_dims, n_dims)
     stats = points.agg(
         F.count(F.lit(1)).alias("n"),
@@ -77,10 +82,11 @@ def nearest_neighbors(points: DataFrame, n_dims: int, k: int = 5, grid_dims: int
         got = ranked.join(settled, "qid", "left_semi").select(
             F.col("qid").alias("id"), F.col("rank").cast("int").alias("rank"), F.col("pid").alias("neighbor_id"), "distance"
         )
+        got = materialize(spark, got, "neighbors_round")
         done = got if done is None else done.unionByName(got)
         if covers:
             break
-        todo = todo.join(settled.withColumnRenamed("qid", "id"), "id", "left_anti")
+        todo = materialize(spark, todo.join(got.select("id").distinct(), "id", "left_anti"), "neighbors_todo")
         if todo.limit(1).count() == 0:
             break
         width *= 2.0
