@@ -46,7 +46,7 @@ def _fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.assign_clusters(z, ZCOLS, centers)
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- DuckDB check SQL -------------------------------------------------------------
 
 _X = ", ".join(f"coalesce(traffic_{h:02d}, 0.0) AS x{i}" for i, h in enumerate(TARGET_HOURS))
 _STATS = ", ".join(f"avg(x{i}) AS m{i}, stddev_samp(x{i}) AS s{i}" for i in range(9))

@@ -130,8 +130,6 @@ FROM m LEFT JOIN locations l ON m.id = l.id
 
 def reading_support(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per location and target hour: lines, usable values, zeros, local dates and files."""
-    from rushhour.functions.stamps import local_date
-
     r = filter_hours(_readings(spark, tables_dir, keep=["file_path"]))
     return r.groupBy("id", "hour_mx").agg(
         F.count(F.lit(1)).alias("n_lines"),

@@ -12,7 +12,6 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rushhour.operators.columns import DEFAULT_METRIC
 from rushhour.plans.sql_common import READINGS, TARGET_HOURS_SQL, with_ctes

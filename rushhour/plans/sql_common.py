@@ -1,4 +1,4 @@
-"""DuckDB SQL shared by the reference statements of the queries.
+"""DuckDB SQL shared by the check statements of the queries.
 
 The statements restate, in plain SQL over the stored input tables, what the
 Spark queries compute; the tests run both and compare. Each fragment is a

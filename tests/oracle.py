@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB over the stored tables and compares row multisets."""
+"""Runs check SQL in DuckDB over the stored tables and compares row multisets."""
 
 from __future__ import annotations
 

@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from rushhour.operators import clustering as cl
 from rushhour.operators.reports import cluster_series, map_points, rank_labels

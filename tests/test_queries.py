@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every query with check SQL gives the same rows as DuckDB over the same tables."""
 
 import pytest
 
@@ -22,7 +22,7 @@ def _pairs():
 
 
 @pytest.mark.parametrize("fn,sql", _pairs())
-def test_query_matches_reference_sql(spark, data_root, fn, sql):
+def test_query_matches_check_sql(spark, data_root, fn, sql):
     assert_same_rows(fn(spark, f"{data_root}/sf0.001"), f"{data_root}/sf0.001", sql)
 
 
@@ -30,7 +30,7 @@ CORE = ["bronze_job", "gold_profile", "hourly_mean", "resent_files", "consolidat
 
 
 @pytest.mark.parametrize("fn,sql", [p for p in _pairs() if p.id in CORE])
-def test_query_matches_reference_sql_on_odd_rows(spark, data_root, fn, sql):
+def test_query_matches_check_sql_on_odd_rows(spark, data_root, fn, sql):
     odd = data_root.rstrip("/") + "/odd"
     assert_same_rows(fn(spark, odd), odd, sql)
 

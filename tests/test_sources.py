@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from rushhour.sources import list_files, read_csv, read_parquet_tree, read_snapshot_csv
 from rushhour.sources.sinks import append_table, overwrite_partitions, overwrite_table, write_partitioned
