@@ -1,0 +1,36 @@
+"""Connected components of a large graph held as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of ``links`` (``a``, ``b``); ``root`` is the smallest node reachable.
+
+    Alternates two hooking steps until the links form stars: every node's larger neighbours, then
+    its smaller ones, are tied to the smallest node next to it. No group is ever gathered, only its
+    minimum, and the rounds needed grow with the logarithm of a component's width. Each round is
+    written to the checkpoint folder.
+    """
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    seen = None
+    while True:
+        size = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if size == seen:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+                edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+            )
+        seen = size
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = large.where("a != b").distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(lowest, "a")
+        edges = (
+            small.select(F.col("b").alias("a"), F.col("low").alias("b"))
+            .unionByName(small.select("a", F.col("low").alias("b")))
+            .where("a != b").distinct().checkpoint()
+        )
