@@ -11,8 +11,10 @@ smallest anchor (a shorter window, by hash) travel as one run:
 1. Each task orders the runs of its own texts; a run that repeats inside the task is settled there,
    so a passage with countless copies leaves a task once.
 2. The others meet by anchor. Equal runs are settled; a lone anchor has no repeat.
-3. Only runs that share an anchor but differ elsewhere, at the edges of repeated passages, are
-   cut into single windows, which meet by their own hash.
+3. An anchor that repeats is extended to twice its length, to the left and to the right. A window
+   holds one of the two, so a run whose extended anchors are both alone has no repeat either.
+4. Only what is left, at the edges of repeated passages, is cut into single windows, which meet
+   by their own hash.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ START_BITS = 47
 # The low bits of a mark hold a place in a chunk, the others those of an anchor's hash.
 _PLACE = np.uint64((1 << 24) - 1)
 _P1, _P2 = np.uint64(0x9E3779B185EBCA87), np.uint64(0xC2B2AE3D27D4EB4F)
-_RUNS = "anchor long, class long, doc long, start long, windows long"
+_RUNS = "anchor long, class long, doc long, start long, windows long, sides int"
 
 Tokenizer = Callable[[str], np.ndarray]
 
@@ -66,10 +68,12 @@ def _runs_of(pieces: list[tuple[int, int, np.ndarray]], window: int, anchor: int
     """Runs of windows in ``pieces``, each ``(doc, start, tokens)`` with at least ``window`` tokens.
 
     A run's windows share the place of their first smallest anchor, so none equals another.
+    ``sides`` holds 16 bits each of the anchor's hash as extended to the left and to the right.
     """
     lengths = np.array([len(p[2]) for p in pieces])
     anchors = _widen(np.concatenate([p[2] for p in pieces]), 1, anchor)
-    hashes = _widen(anchors, anchor, window)
+    longer = _widen(anchors, anchor, 2 * anchor)
+    hashes = _widen(longer, 2 * anchor, window)
     marks = (anchors * _P1 & ~_PLACE) | np.arange(len(anchors), dtype=np.uint64)
     owner = _smallest(marks, window - anchor + 1) & _PLACE
     piece = np.repeat(np.arange(len(pieces)), lengths)[: len(hashes)]
@@ -79,10 +83,14 @@ def _runs_of(pieces: list[tuple[int, int, np.ndarray]], window: int, anchor: int
     first = np.arange(len(at)) if single else np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
     count = np.diff(np.r_[first, len(at)])
     doc, start = (np.array([p[i] for p in pieces], np.int64)[piece[first]] for i in (0, 1))
+    owner = owner[first].astype(np.int64)
+    # An extension that leaves its text is in no window, whatever it is taken to be.
+    left, right = (longer[np.clip(owner - back, 0, len(longer) - 1)] >> np.uint64(48) for back in (anchor, 0))
     return pd.DataFrame({
-        "anchor": anchors[owner[first].astype(np.int64)].view(np.int64),
+        "anchor": anchors[owner].view(np.int64),
         "class": (_mix(hashes[at[first]], hashes[at[first] + count - 1]) + count.astype(np.uint64)).view(np.int64),
         "doc": doc, "start": start + place[at[first]], "windows": count,
+        "sides": (left << np.uint64(16) | right).astype(np.uint32).view(np.int32),
     })
 
 
@@ -100,7 +108,7 @@ def _joined(covered: pd.DataFrame) -> pd.DataFrame:
     doc, start, windows = (covered[c].to_numpy() for c in ("doc", "start", "windows"))
     new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] != (start + windows)[:-1])]) if len(doc) else []
     total = np.add.reduceat(windows, new) if len(doc) else windows
-    return pd.DataFrame({"anchor": doc[new], "class": doc[new], "doc": doc[new], "start": start[new], "windows": -total})
+    return pd.DataFrame({"anchor": doc[new], "class": doc[new], "doc": doc[new], "start": start[new], "windows": -total, "sides": np.int32(0)})
 
 
 def _scan(pieces: Iterable[tuple[int, int, np.ndarray]], window: int, anchor: int, single: bool) -> Iterator[pd.DataFrame]:
@@ -122,19 +130,26 @@ def _scan(pieces: Iterable[tuple[int, int, np.ndarray]], window: int, anchor: in
         yield _joined(runs[repeated])
 
 
+def _meets(anchor: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """True where another row has the same ``anchor`` and ``side``."""
+    order = np.lexsort((side, anchor))
+    same = (anchor[order][1:] == anchor[order][:-1]) & (side[order][1:] == side[order][:-1])
+    met = np.zeros(len(anchor), bool)
+    met[order[1:][same]] = met[order[:-1][same]] = True
+    return met
+
+
 def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Runs that met by anchor: repeated ones (``open`` false) and those to be cut up (``open`` true)."""
-    runs = pd.concat([pd.DataFrame(columns=["anchor", "class", "doc", "start", "windows"], dtype="int64"), *batches], ignore_index=True)
+    runs = pd.concat([pd.DataFrame(columns=["anchor", "class", "doc", "start", "windows", "sides"], dtype="int64"), *batches], ignore_index=True)
     done = runs[runs["windows"] < 0]
     yield pd.DataFrame({"doc": done["doc"], "start": done["start"], "windows": -done["windows"], "open": False})
     runs = runs[runs["windows"] > 0].reset_index(drop=True)
     repeated = _not_first(runs)
     covered, first = runs[repeated], runs[~repeated]
     yield covered[["doc", "start", "windows"]].assign(open=False)
-    anchor = first["anchor"].to_numpy()
-    shared = np.r_[False, anchor[1:] == anchor[:-1]] if len(anchor) else np.zeros(0, bool)
-    shared |= np.r_[shared[1:], False] if len(anchor) else shared
-    yield first.loc[shared, ["doc", "start", "windows"]].assign(open=True)
+    anchor, sides = first["anchor"].to_numpy(), first["sides"].to_numpy()
+    yield first.loc[_meets(anchor, sides >> 16) | _meets(anchor, sides & 0xFFFF), ["doc", "start", "windows"]].assign(open=True)
 
 
 def repeated_windows(docs: DataFrame, tokenize: Tokenizer, window: int, anchor: int) -> DataFrame:
@@ -142,7 +157,8 @@ def repeated_windows(docs: DataFrame, tokenize: Tokenizer, window: int, anchor:
 
     ``row`` holds the other columns of ``docs``, which has ``doc_id`` and ``text``. Earlier means in a smaller ``doc_id``, or before in the same text; a null id comes last.
     ``repeats`` is an array of ``(start, windows)``: so many consecutive windows from ``start`` on,
-    in any order, or null. ``tokenize`` gives a text's tokens as 64-bit hashes. Rows that repeat both
+    in any order, or null. ``tokenize`` gives a text's tokens as 64-bit hashes, and ``anchor`` is at
+    most a third of ``window``. Rows that repeat both
     id and text count as one document; rows that repeat only the id come in the order of a text hash.
     """
     tag = F.shiftleft(F.xxhash64("text").bitwiseAND(0x7FFF), START_BITS)

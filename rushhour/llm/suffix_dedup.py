@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rushhour.llm.repeats import kept_tokens, repeated_windows
 
 MATCH_BYTES = 100
-ANCHOR_BYTES = 36
+ANCHOR_BYTES = 32
 
 _CODES = np.random.default_rng(3).integers(0, 1 << 64, 256, np.uint64)
 
@@ -23,7 +23,7 @@ def _byte_codes(text: str) -> np.ndarray:
 
 def repeated_bytes(docs: DataFrame, match_bytes: int = MATCH_BYTES) -> DataFrame:
     """``(row, text, repeats)``: the byte strings of each text that start earlier in the corpus."""
-    return repeated_windows(docs, _byte_codes, match_bytes, min(ANCHOR_BYTES, match_bytes))
+    return repeated_windows(docs, _byte_codes, match_bytes, min(ANCHOR_BYTES, match_bytes // 3))
 
 
 def _digest(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
