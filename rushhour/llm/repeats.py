@@ -11,8 +11,8 @@ smallest anchor (a shorter window, by hash) travel as one run:
 1. Each task orders the runs of its own texts; a run that repeats inside the task is settled there,
    so a passage with countless copies leaves a task once.
 2. The others meet by anchor. Equal runs are settled; a lone anchor has no repeat.
-3. An anchor that repeats is extended to twice its length, to the left and to the right. A window
-   holds one of the two, so a run whose extended anchors are both alone has no repeat either.
+3. An anchor that repeats is extended to twice its length, to the left and to the right. Every
+   window of its run holds one of the two or both; those that hold one that is alone do not repeat.
 4. Only what is left, at the edges of repeated passages, is cut into single windows, which meet
    by their own hash.
 """
@@ -33,8 +33,12 @@ START_BITS = 47
 
 # The low bits of a mark hold a place in a chunk, the others those of an anchor's hash.
 _PLACE = np.uint64((1 << 24) - 1)
+# Rows carry part of the anchor's hash, as their class tells windows apart; fewer bits shuffle less.
+_ANCHOR_BITS, _SINGLE_BITS = np.uint64((1 << 40) - 1), np.uint64((1 << 24) - 1)
+_AHEAD = 1 << 20
 _P1, _P2 = np.uint64(0x9E3779B185EBCA87), np.uint64(0xC2B2AE3D27D4EB4F)
 _RUNS = "anchor long, class long, doc long, start long, windows long, sides int"
+_SETTLED = "doc long, start long, windows long, open boolean"
 
 Tokenizer = Callable[[str], np.ndarray]
 
@@ -68,7 +72,8 @@ def _runs_of(pieces: list[tuple[int, int, np.ndarray]], window: int, anchor: int
     """Runs of windows in ``pieces``, each ``(doc, start, tokens)`` with at least ``window`` tokens.
 
     A run's windows share the place of their first smallest anchor, so none equals another.
-    ``sides`` holds 16 bits each of the anchor's hash as extended to the left and to the right.
+    ``windows`` holds their number plus ``_AHEAD`` times the tokens from the first one to the anchor,
+    and ``sides`` 16 bits each of the anchor's hash as extended to the left and to the right.
     """
     lengths = np.array([len(p[2]) for p in pieces])
     anchors = _widen(np.concatenate([p[2] for p in pieces]), 1, anchor)
@@ -87,25 +92,25 @@ def _runs_of(pieces: list[tuple[int, int, np.ndarray]], window: int, anchor: int
     # An extension that leaves its text is in no window, whatever it is taken to be.
     left, right = (longer[np.clip(owner - back, 0, len(longer) - 1)] >> np.uint64(48) for back in (anchor, 0))
     return pd.DataFrame({
-        "anchor": anchors[owner].view(np.int64),
+        "anchor": (anchors[owner] & (_SINGLE_BITS if single else _ANCHOR_BITS)).view(np.int64),
         "class": (_mix(hashes[at[first]], hashes[at[first] + count - 1]) + count.astype(np.uint64)).view(np.int64),
-        "doc": doc, "start": start + place[at[first]], "windows": count,
-        "sides": (left << np.uint64(16) | right).astype(np.uint32).view(np.int32),
+        "doc": doc, "start": start + place[at[first]], "windows": count + _AHEAD * (owner - at[first]),
+        "sides": 0 if single else (left << np.uint64(16) | right).astype(np.uint32).view(np.int32),
     })
 
 
-def _not_first(runs: pd.DataFrame) -> np.ndarray:
-    """Order ``runs`` in place by class and position; True where an equal run starts earlier."""
-    order = np.lexsort((runs["start"], runs["doc"], runs["class"], runs["anchor"]))
-    runs[:] = runs.to_numpy()[order]
-    same = (runs["anchor"].to_numpy()[1:] == runs["anchor"].to_numpy()[:-1]) & (runs["class"].to_numpy()[1:] == runs["class"].to_numpy()[:-1])
-    return np.r_[np.zeros(min(1, len(runs)), bool), same]
+def _in_order(runs: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+    """``runs`` by class and position, and True for each that has an equal run before it."""
+    runs = runs.iloc[np.lexsort((runs["start"], runs["doc"], runs["class"], runs["anchor"]))].reset_index(drop=True)
+    keys = runs[["anchor", "class"]].to_numpy()
+    return runs, np.r_[np.zeros(min(1, len(runs)), bool), (keys[1:] == keys[:-1]).all(axis=1)]
 
 
 def _joined(covered: pd.DataFrame) -> pd.DataFrame:
     """Touching runs of a document as one; settled runs have a negative number of windows."""
     covered = covered.sort_values(["doc", "start"])
     doc, start, windows = (covered[c].to_numpy() for c in ("doc", "start", "windows"))
+    windows = windows % _AHEAD
     new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] != (start + windows)[:-1])]) if len(doc) else []
     total = np.add.reduceat(windows, new) if len(doc) else windows
     return pd.DataFrame({"anchor": doc[new], "class": doc[new], "doc": doc[new], "start": start[new], "windows": -total, "sides": np.int32(0)})
@@ -124,8 +129,7 @@ def _scan(pieces: Iterable[tuple[int, int, np.ndarray]], window: int, anchor: in
     if chunk:
         found.append(_runs_of(chunk, window, anchor, single))
     if found:
-        runs = pd.concat(found, ignore_index=True)
-        repeated = _not_first(runs)
+        runs, repeated = _in_order(pd.concat(found, ignore_index=True))
         yield runs[~repeated]
         yield _joined(runs[repeated])
 
@@ -139,17 +143,20 @@ def _meets(anchor: np.ndarray, side: np.ndarray) -> np.ndarray:
     return met
 
 
-def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Runs that met by anchor: repeated ones (``open`` false) and those to be cut up (``open`` true)."""
+def _settle(batches: Iterator[pd.DataFrame], window: int, length: int) -> Iterator[pd.DataFrame]:
+    """Runs that met by anchor (``length`` tokens): repeated windows, and those still ``open``."""
     runs = pd.concat([pd.DataFrame(columns=["anchor", "class", "doc", "start", "windows", "sides"], dtype="int64"), *batches], ignore_index=True)
     done = runs[runs["windows"] < 0]
     yield pd.DataFrame({"doc": done["doc"], "start": done["start"], "windows": -done["windows"], "open": False})
-    runs = runs[runs["windows"] > 0].reset_index(drop=True)
-    repeated = _not_first(runs)
-    covered, first = runs[repeated], runs[~repeated]
-    yield covered[["doc", "start", "windows"]].assign(open=False)
+    runs, repeated = _in_order(runs[runs["windows"] > 0])
+    ahead, runs["windows"] = runs["windows"] // _AHEAD, runs["windows"] % _AHEAD
+    yield runs.loc[repeated, ["doc", "start", "windows"]].assign(open=False)
+    first, ahead = runs[~repeated], ahead[~repeated].to_numpy()
     anchor, sides = first["anchor"].to_numpy(), first["sides"].to_numpy()
-    yield first.loc[_meets(anchor, sides >> 16) | _meets(anchor, sides & 0xFFFF), ["doc", "start", "windows"]].assign(open=True)
+    # Windows before ``low`` hold the anchor as extended to the left, those from ``high`` on to the right.
+    low = np.where(_meets(anchor, sides >> 16), 0, np.maximum(0, ahead - length + 1))
+    high = np.where(_meets(anchor, sides & 0xFFFF), first["windows"], np.minimum(first["windows"], ahead - window + 2 * length))
+    yield pd.DataFrame({"doc": first["doc"], "start": first["start"] + low, "windows": high - low, "open": True})[high > low]
 
 
 def repeated_windows(docs: DataFrame, tokenize: Tokenizer, window: int, anchor: int) -> DataFrame:
@@ -179,14 +186,17 @@ def repeated_windows(docs: DataFrame, tokenize: Tokenizer, window: int, anchor:
 
         return _scan(pieces(), window, anchor, True)
 
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _settle(batches, window, anchor)
+
     def by_document(runs: DataFrame, name: str) -> DataFrame:
         tag = F.shiftleft(F.shiftright("start", START_BITS), START_BITS)
         return runs.groupBy("doc", tag.alias("tag")).agg(F.collect_list(F.struct("start", "windows")).alias(name)).hint("shuffle_hash")
 
-    settled = texts.select("doc", "tag", "text").mapInPandas(scan_texts, _RUNS).repartition("anchor").mapInPandas(_settle, "doc long, start long, windows long, open boolean")
+    settled = texts.select("doc", "tag", "text").mapInPandas(scan_texts, _RUNS).repartition("anchor").mapInPandas(settle, _SETTLED)
     # All columns are kept, so that both joins read one and the same shuffle of the texts.
     asked = texts.join(by_document(settled.where("open"), "runs"), ["doc", "tag"])
-    single = asked.mapInPandas(scan_open, _RUNS).repartition("class").mapInPandas(_settle, "doc long, start long, windows long, open boolean")
+    single = asked.mapInPandas(scan_open, _RUNS).repartition("class").mapInPandas(settle, _SETTLED)
     repeats = settled.where("not open").unionByName(single.where("not open")).select("doc", "start", "windows")
     found = texts.join(by_document(repeats, "found"), ["doc", "tag"], "left")
     start = F.transform("found", lambda r: F.struct((r["start"] - F.col("tag")).alias("start"), r["windows"].alias("windows")))
