@@ -35,9 +35,9 @@ START_BITS = 47
 _PLACE = np.uint64((1 << 24) - 1)
 # Rows carry part of the anchor's hash, as their class tells windows apart; fewer bits shuffle less.
 _ANCHOR_BITS, _SINGLE_BITS = np.uint64((1 << 40) - 1), np.uint64((1 << 24) - 1)
-_AHEAD = 1 << 20
+_PART = 0xFFFF
 _P1, _P2 = np.uint64(0x9E3779B185EBCA87), np.uint64(0xC2B2AE3D27D4EB4F)
-_RUNS = "anchor long, class long, doc long, start long, windows long, sides int"
+_RUNS = "anchor long, class long, doc long, start long, windows long"
 _SETTLED = "doc long, start long, windows long, open boolean"
 
 Tokenizer = Callable[[str], np.ndarray]
@@ -72,8 +72,8 @@ def _runs_of(pieces: list[tuple[int, int, np.ndarray]], window: int, anchor: int
     """Runs of windows in ``pieces``, each ``(doc, start, tokens)`` with at least ``window`` tokens.
 
     A run's windows share the place of their first smallest anchor, so none equals another.
-    ``windows`` holds their number plus ``_AHEAD`` times the tokens from the first one to the anchor,
-    and ``sides`` 16 bits each of the anchor's hash as extended to the left and to the right.
+    ``windows`` packs four parts of 16 bits: from the lowest, their number, the tokens from the first
+    one to the anchor, and some of the anchor's hash as extended to the right and to the left.
     """
     lengths = np.array([len(p[2]) for p in pieces])
     anchors = _widen(np.concatenate([p[2] for p in pieces]), 1, anchor)
@@ -90,12 +90,11 @@ def _runs_of(pieces: list[tuple[int, int, np.ndarray]], window: int, anchor: int
     doc, start = (np.array([p[i] for p in pieces], np.int64)[piece[first]] for i in (0, 1))
     owner = owner[first].astype(np.int64)
     # An extension that leaves its text is in no window, whatever it is taken to be.
-    left, right = (longer[np.clip(owner - back, 0, len(longer) - 1)] >> np.uint64(48) for back in (anchor, 0))
+    left, right = ((longer[np.clip(owner - back, 0, len(longer) - 1)] >> np.uint64(49)).astype(np.int64) for back in (anchor, 0))
     return pd.DataFrame({
         "anchor": (anchors[owner] & (_SINGLE_BITS if single else _ANCHOR_BITS)).view(np.int64),
         "class": (_mix(hashes[at[first]], hashes[at[first] + count - 1]) + count.astype(np.uint64)).view(np.int64),
-        "doc": doc, "start": start + place[at[first]], "windows": count + _AHEAD * (owner - at[first]),
-        "sides": 0 if single else (left << np.uint64(16) | right).astype(np.uint32).view(np.int32),
+        "doc": doc, "start": start + place[at[first]], "windows": count if single else count | owner - at[first] << 16 | right << 32 | left << 48,
     })
 
 
@@ -110,10 +109,10 @@ def _joined(covered: pd.DataFrame) -> pd.DataFrame:
     """Touching runs of a document as one; settled runs have a negative number of windows."""
     covered = covered.sort_values(["doc", "start"])
     doc, start, windows = (covered[c].to_numpy() for c in ("doc", "start", "windows"))
-    windows = windows % _AHEAD
+    windows = windows & _PART
     new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] != (start + windows)[:-1])]) if len(doc) else []
     total = np.add.reduceat(windows, new) if len(doc) else windows
-    return pd.DataFrame({"anchor": doc[new], "class": doc[new], "doc": doc[new], "start": start[new], "windows": -total, "sides": np.int32(0)})
+    return pd.DataFrame({"anchor": doc[new], "class": doc[new], "doc": doc[new], "start": start[new], "windows": -total})
 
 
 def _scan(pieces: Iterable[tuple[int, int, np.ndarray]], window: int, anchor: int, single: bool) -> Iterator[pd.DataFrame]:
@@ -130,7 +129,7 @@ def _scan(pieces: Iterable[tuple[int, int, np.ndarray]], window: int, anchor: in
         found.append(_runs_of(chunk, window, anchor, single))
     if found:
         runs, repeated = _in_order(pd.concat(found, ignore_index=True))
-        yield runs[~repeated]
+        yield runs[~repeated].sort_values(["doc", "start"])  # like rows together compress better
         yield _joined(runs[repeated])
 
 
@@ -145,17 +144,16 @@ def _meets(anchor: np.ndarray, side: np.ndarray) -> np.ndarray:
 
 def _settle(batches: Iterator[pd.DataFrame], window: int, length: int) -> Iterator[pd.DataFrame]:
     """Runs that met by anchor (``length`` tokens): repeated windows, and those still ``open``."""
-    runs = pd.concat([pd.DataFrame(columns=["anchor", "class", "doc", "start", "windows", "sides"], dtype="int64"), *batches], ignore_index=True)
+    runs = pd.concat([pd.DataFrame(columns=["anchor", "class", "doc", "start", "windows"], dtype="int64"), *batches], ignore_index=True)
     done = runs[runs["windows"] < 0]
     yield pd.DataFrame({"doc": done["doc"], "start": done["start"], "windows": -done["windows"], "open": False})
     runs, repeated = _in_order(runs[runs["windows"] > 0])
-    ahead, runs["windows"] = runs["windows"] // _AHEAD, runs["windows"] % _AHEAD
-    yield runs.loc[repeated, ["doc", "start", "windows"]].assign(open=False)
-    first, ahead = runs[~repeated], ahead[~repeated].to_numpy()
-    anchor, sides = first["anchor"].to_numpy(), first["sides"].to_numpy()
+    count, ahead, right, left = (runs["windows"].to_numpy() >> shift & _PART for shift in (0, 16, 32, 48))
+    yield runs[["doc", "start"]].assign(windows=count, open=False)[repeated]
+    first, anchor, count, ahead = runs[~repeated], runs["anchor"].to_numpy()[~repeated], count[~repeated], ahead[~repeated]
     # Windows before ``low`` hold the anchor as extended to the left, those from ``high`` on to the right.
-    low = np.where(_meets(anchor, sides >> 16), 0, np.maximum(0, ahead - length + 1))
-    high = np.where(_meets(anchor, sides & 0xFFFF), first["windows"], np.minimum(first["windows"], ahead - window + 2 * length))
+    low = np.where(_meets(anchor, left[~repeated]), 0, np.maximum(0, ahead - length + 1))
+    high = np.where(_meets(anchor, right[~repeated]), count, np.minimum(count, ahead - window + 2 * length))
     yield pd.DataFrame({"doc": first["doc"], "start": first["start"] + low, "windows": high - low, "open": True})[high > low]
 
 
