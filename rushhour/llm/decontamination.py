@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rushhour.llm.text_columns import hashed_windows, windows
+
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 BROADCAST_ROWS = 1_000_000
@@ -21,17 +23,13 @@ def words(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+)"))
 
 
-def _windows(column: str, combine) -> Column:
-    """``combine`` of the items at each window of ``column``, an array column; empty if it is shorter."""
-    starts = F.sequence(F.lit(0), F.size(column) - SHINGLE_WORDS)
-    windows = F.transform(starts, lambda i: combine([F.get(F.col(column), i + k) for k in range(SHINGLE_WORDS)]))
-    return F.when(F.size(column) >= SHINGLE_WORDS, windows)
+def _shingles(text_words: Column) -> Column:
+    return windows(text_words, SHINGLE_WORDS, lambda w: F.concat_ws(" ", *w))
 
 
 def _sketches(items: DataFrame, min_containment: float) -> DataFrame:
     """``(item_id, hash)``: the sketch of every item, as wide as its size partition needs."""
-    hashed = items.select("item_id", F.transform("words", lambda w: F.xxhash64(w)).alias("codes"))
-    hashed = hashed.select("item_id", F.array_sort(F.array_distinct(_windows("codes", lambda c: F.xxhash64(*c)))).alias("hashes"))
+    hashed = items.select("item_id", F.array_sort(F.array_distinct(hashed_windows(F.col("words"), SHINGLE_WORDS))).alias("hashes"))
     largest = F.pow(2, F.ceil(F.log2(F.size("hashes") + 1)))
     width = F.floor(largest * (1 - min_containment) + 1e-9).cast("int") + 1
     return hashed.where("hashes is not null").select("item_id", F.explode(F.slice("hashes", F.lit(1), width)).alias("hash"))
@@ -49,16 +47,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_containment: float = M
     if sketches.count() <= BROADCAST_ROWS:
         sketches = F.broadcast(sketches)
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    codes = texts.select("doc_id", F.transform(words("text"), lambda w: F.xxhash64(w)).alias("codes"))
-    hashes = codes.select("doc_id", F.explode(_windows("codes", lambda c: F.xxhash64(*c))).alias("hash"))
+    hashes = texts.select("doc_id", F.explode(hashed_windows(words("text"), SHINGLE_WORDS)).alias("hash"))
     found = hashes.join(sketches, "hash").select("doc_id", F.explode("item_ids").alias("item_id")).distinct()
     wanted = found.join(items, "item_id").select("doc_id", "item_id", F.col("words").alias("item_words"))
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item_words")).alias("items")).checkpoint()
 
     pairs = texts.join(wanted, "doc_id").select("doc_id", words("text").alias("words"), "items")
-    pairs = pairs.select("doc_id", F.array_distinct(_windows("words", lambda w: F.concat_ws(" ", *w))).alias("there"), F.explode("items").alias("item"))
+    pairs = pairs.select("doc_id", F.array_distinct(_shingles(F.col("words"))).alias("there"), F.explode("items").alias("item"))
     pairs = pairs.select("doc_id", "there", "item.item_id", F.col("item.item_words").alias("words"))
-    pairs = pairs.select("doc_id", "item_id", "there", F.array_distinct(_windows("words", lambda w: F.concat_ws(" ", *w))).alias("asked"))
+    pairs = pairs.select("doc_id", "item_id", "there", F.array_distinct(_shingles(F.col("words"))).alias("asked"))
     share = F.size(F.array_intersect("asked", "there")) / F.size("asked")
     return pairs.groupBy("doc_id", "item_id").agg(F.max(share).alias("containment")).where(F.col("containment") >= min_containment)
 

@@ -12,19 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rushhour.llm.text_columns import WORD, word_count
+
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SHARD_BITS = 6
 BLOCK_BITS = 8
 SEED = 17
 
-WORD = r"[^ \t-\r]+"
-
-
-def word_count(text: str | Column) -> Column:
-    """Words of a text, separated by ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-
 
 def source_targets(
     sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, max_repeats: int = MAX_REPEATS
