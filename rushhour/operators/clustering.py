@@ -70,15 +70,17 @@ def fit_kmeans(
     seed: int = 42,
     max_iter: int = 100,
     tol: float = 1e-6,
-    partitions: int = 8,
+    partitions: int | None = None,
 ) -> KMeansModel:
     """K-means on the standardised columns, Euclidean, k-means|| initialisation.
 
     The input is hash-partitioned by id and sorted within partitions before
     the fit, so the same data and seed give the same centres whatever the
-    upstream partitioning. It is persisted only while the fit iterates.
+    upstream partitioning. ``partitions`` defaults to the session's shuffle
+    partitions. It is persisted only while the fit iterates.
     """
     feats = assemble_features(df, zcols).select("id", "features")
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     feats = feats.repartition(partitions, "id").sortWithinPartitions("id").persist()
     try:
         model = KMeans(

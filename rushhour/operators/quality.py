@@ -122,6 +122,14 @@ def reconcile_counts(before: DataFrame, after: DataFrame, ts: str = "datatime_ts
     )
 
 
+def log_reconciled(row) -> None:
+    """Log a warning if a step changed the row count or left rows without a timestamp."""
+    if not row["counts_match"]:
+        log.warning("silver kept %s of %s bronze rows", row["rows_after"], row["rows_before"])
+    if row["null_timestamps"]:
+        log.warning("%s silver rows have no valid timestamp", row["null_timestamps"])
+
+
 def keyed_fraction(cols: Sequence[str]) -> Column:
     """A row's position in [0, 1): first 8 hex digits of MD5 over the fields.
 

@@ -16,6 +16,7 @@ UNKNOWN_COLOR = "#000000"
 
 # Names of four clusters ranked by overall congestion, highest first.
 RANK_NAMES_FOUR = ("high", "medium/high", "medium/low", "very low")
+RANK_COLORS_FOUR = ("#d62728", "#ff7f0e", "#1f77b4", "#2ca02c")
 
 
 def cluster_profiles(labelled: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -98,3 +99,14 @@ def rank_labels(labelled: DataFrame, cols: Sequence[str], names_four: Sequence[s
         F.coalesce(named, F.concat(F.lit("rank "), F.col("rank").cast("string"))).alias("label"),
         "n_locations",
     )
+
+
+def ranked_map_points(labelled: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Located rows with colour and legend from their cluster's congestion rank, not its number."""
+    ranks = rank_labels(labelled, cols).select("cluster_id", "level", "rank", F.col("label").alias("legend"))
+    named = F.col("legend").isin(list(RANK_NAMES_FOUR))
+    color = F.when(named, F.element_at(F.array(*[F.lit(c) for c in RANK_COLORS_FOUR]), F.least("rank", F.lit(4)))).otherwise(UNKNOWN_COLOR)
+    return drop_unlocated(labelled).join(ranks, "cluster_id").select(
+        "id", "Coordx", "Coordy", "cluster_id", "level", "rank", color.alias("color"), "legend",
+        F.format_string("id: %d, Cluster: %d", F.col("id"), F.col("cluster_id")).alias("popup"),
+    )

@@ -44,7 +44,7 @@ def _probe(points: DataFrame, queries: DataFrame, dims: int, width: float) -> Da
     return q.join(p, [f"k{j}" for j in range(dims)]).where(F.col("qid") != F.col("pid"))
 
 
-def nearest_neighbors(points: DataFrame, n_dims: int, k: int = 5, grid_dims: int = 3, max_rounds: int = 40) -> DataFrame:
+def nearest_neighbors(points: DataFrame, n_dims: int, k: int = 5, grid_dims: int = 3) -> DataFrame:
     """The ``k`` nearest other points of every point (Euclidean), ties by smaller id.
 
     ``points`` has ``id`` (non-NULL, unique) and ``vec`` (``ARRAY<DOUBLE>`` of
@@ -70,7 +70,7 @@ def nearest_neighbors(points: DataFrame, n_dims: int, k: int = 5, grid_dims: int
     width = max(span / max(n ** (1.0 / grid_dims), 1.0), 1e-9)
     todo = points
     done = None
-    for _ in range(max_rounds):
+    while True:
         covers = width >= span
         cand = _probe(points, todo, grid_dims, width).select(
             "qid", "pid", F.sqrt(_sq_dist("qvec", "pvec", n_dims)).alias("distance")

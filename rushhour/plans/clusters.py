@@ -198,11 +198,16 @@ def cluster_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     overwrite_table(gold, f"{base}/gold")
     write_clusters(spark, f"{base}/gold", f"{base}/clusters")
     labelled = read_parquet_tree(spark, f"{base}/clusters")
-    overwrite_table(rep.map_points(labelled), f"{base}/map_points")
+    overwrite_table(rep.ranked_map_points(labelled, FEATURES), f"{base}/map_points")
     overwrite_table(rep.map_center(labelled), f"{base}/map_center")
     return rep.cluster_series(labelled, FEATURES)
 
 
+def fitted_cluster_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map points of the fitted clusters; colour and legend follow each cluster's congestion level."""
+    return rep.ranked_map_points(cluster_job(spark, tables_dir), FEATURES)
+
+
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four k-means centres (seed 42) in standardised units, with size and cost.
 

@@ -15,7 +15,7 @@ from rushhour.functions.paths import logical_path
 from rushhour.operators.locations import attach_locations as attach_op
 from rushhour.operators.locations import consolidate_catalogs, normalize_catalogs as normalize_op
 from rushhour.operators.quality import duplicate_profile as duplicate_op
-from rushhour.operators.quality import null_profile as null_op
+from rushhour.operators.quality import log_quality, log_reconciled, null_profile as null_op
 from rushhour.operators.quality import quality_report as quality_op
 from rushhour.operators.quality import reconcile_counts as reconcile_op
 from rushhour.operators.quality import sample_rows
@@ -183,7 +183,10 @@ FROM t, d
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze validation over all rows: columns holding NULLs and duplicate rows."""
-    return quality_op(_bronze(spark, tables_dir))
+    report = quality_op(_bronze(spark, tables_dir))
+    row = report.first()
+    log_quality(row)
+    return spark.createDataFrame([row], report.schema)
 
 
 QUALITY_REPORT_SQL = with_ctes(READINGS, LOCATIONS, _BRONZE_CTE) + """
@@ -210,10 +213,17 @@ def quality_report_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze and silver row counts, whether they match, and NULL timestamps in silver."""
+    """Row counts of the stored bronze and silver layers, whether they match, and NULL timestamps.
+
+    Logs a warning if the counts differ or stamps failed to parse.
+    """
     inp = Inputs(spark, tables_dir)
-    bronze = build_bronze(inp.snapshot_rows(), inp.catalogs())
-    return reconcile_op(bronze, build_silver(bronze))
+    base = work_dir(spark, "reconcile_counts")
+    bronze = write_bronze(spark, inp.snapshot_rows(), inp.catalogs(), f"{base}/bronze", profile_duplicates=False)
+    report = reconcile_op(bronze, write_silver(spark, f"{base}/bronze", f"{base}/silver", reconcile=False))
+    row = report.first()
+    log_reconciled(row)
+    return spark.createDataFrame([row], report.schema)
 
 
 RECONCILE_COUNTS_SQL = with_ctes(READINGS) + """
@@ -274,7 +284,7 @@ def silver_year_backfill(spark: SparkSession, tables_dir: str, year: int = 2025)
     """
     inp = Inputs(spark, tables_dir)
     base = work_dir(spark, "silver_year_backfill")
-    write_bronze(spark, inp.snapshot_rows(), inp.catalogs(), f"{base}/bronze", profile_fraction=0)
+    write_bronze(spark, inp.snapshot_rows(), inp.catalogs(), f"{base}/bronze", profile_duplicates=False)
     write_silver(spark, f"{base}/bronze", f"{base}/silver")
     return restate_silver_year(spark, inp.snapshot_rows(), inp.catalogs(), f"{base}/silver", year).select(*SILVER_COLUMNS)
 

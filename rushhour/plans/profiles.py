@@ -240,8 +240,33 @@ def profile_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def profile_weekday_weekend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour-of-day profile per location, apart for weekdays and weekends of the local calendar.
+
+    Commuting peaks differ between the two, so one profile for both blurs the patterns.
+    """
+    from rushhour.operators.profiles import hour_profile
+
+    inp = Inputs(spark, tables_dir)
+    day_type = F.when(F.weekday("local_ts") >= 5, "weekend").otherwise("weekday")
+    timed = typed_readings(inp.snapshot_rows()).where(F.col("ts").isNotNull()).withColumn("day_type", day_type)
+    prof = hour_profile(timed, keys=["day_type", "id"])
+    return attach_locations(prof, consolidate_catalogs(inp.catalogs())).select("day_type", *GOLD_KEYS, *feature_columns())
+
+
 _YEAR_AVGS = ",\n".join(f"    avg(v_) FILTER (WHERE hour_mx_ = {h}) AS traffic_{h:02d}" for h in TARGET_HOURS)
 
+PROFILE_WEEKDAY_WEEKEND_SQL = with_ctes(READINGS, LOCATIONS) + f"""
+, prof AS (
+  SELECT CASE WHEN isodow(local_ts_) >= 6 THEN 'weekend' ELSE 'weekday' END AS day_type, id_int_ AS id,
+{_YEAR_AVGS}
+  FROM local_readings WHERE hour_mx_ IN {TARGET_HOURS_SQL}
+  GROUP BY 1, 2
+)
+SELECT p.day_type, p.id, l.Coordx, l.Coordy, {_HOUR_COLS}
+FROM prof p LEFT JOIN locations l ON p.id = l.id
+"""
+
 PROFILE_BY_YEAR_SQL = with_ctes(READINGS, LOCATIONS) + f"""
 , prof AS (
   SELECT CAST(year(ts_) AS INTEGER) AS year_partition, id_int_ AS id,
@@ -330,13 +355,13 @@ def approx_hot_locations(spark: SparkSession, tables_dir: str, min_share: float
 
     Counts are taken with partial aggregation (one row per id and task before
     the shuffle), so they are exact at the cost of one cheap pass; the
-    share's denominator comes from the per-id table, never from the lines.
+    share's denominator is the number of such lines, one number.
     """
     from rushhour.functions.parsing import to_int
 
     ids = Inputs(spark, tables_dir).snapshot_rows().select(to_int("id").alias("id")).where(F.col("id").isNotNull())
     per = ids.groupBy("id").agg(F.count(F.lit(1)).alias("n_lines"))
-    total = per.withColumn("_n", F.sum("n_lines").over(Window.partitionBy()))
+    total = per.withColumn("_n", F.lit(ids.count()))
     return total.where(F.col("n_lines") >= F.lit(min_share) * F.col("_n")).select(
         "id", "n_lines", (F.col("n_lines") / F.col("_n")).alias("share")
     )

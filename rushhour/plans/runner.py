@@ -8,6 +8,7 @@ layer is replaced, never appended, so rerunning a stage cannot add rows.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Sequence
 
@@ -83,10 +84,17 @@ def run_layers(
 
 
 def run_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every layer from the stored raw lines and catalogs, with rows per stage."""
+    """Every layer from the stored raw lines and catalogs, with rows per stage.
+
+    Runs of one input are numbered. A run that was stopped is resumed from its first open stage; after
+    a complete one a new run starts from the current input, and earlier layers stay readable.
+    """
     inp = Inputs(spark, tables_dir)
-    base = work_dir(spark, "run_all_layers")
-    return run_layers(spark, inp.snapshot_rows(), inp.catalogs(), base)
+    runs = work_dir(spark, "run_all_layers", hashlib.sha256(tables_dir.encode()).hexdigest()[:16], fresh=False)
+    number = 1
+    while completed_stages(spark, f"{runs}/run-{number}") == list(STAGES):
+        number += 1
+    return run_layers(spark, inp.snapshot_rows(), inp.catalogs(), f"{runs}/run-{number}")
 
 
 RUN_ALL_LAYERS_SQL = with_ctes(READINGS) + f"""

@@ -46,9 +46,10 @@ CSV_GLOB = "*.[cC][sS][vV]"
 
 
 def _strip_root(uri: Column, root: str) -> Column:
-    """Path of ``uri`` relative to ``root``: everything up to the root's path goes."""
+    """Decoded path of ``uri`` relative to ``root``: everything up to the root's path goes."""
     root_path = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/")
-    return F.regexp_replace(uri, "^.*?" + re.escape(root_path) + "/", "")
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, "^.*?" + re.escape(root_path) + "/", "")
 
 
 def read_csv(

@@ -117,44 +117,44 @@ def start_congestion_windows(
     out: str,
     checkpoint: str,
     metric: str = DEFAULT_METRIC,
-    lateness: str = "90 days",
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Per-location hourly event-time windows: lines, red share and mean value.
+    """Record per micro-batch what its lines add to each location's hourly windows.
 
-    Windows stay open for ``lateness`` behind the newest stamp seen, so files
-    landing days or weeks late still update them; older window state is
-    dropped, which bounds the state store.
+    Counts and sums add up, so a file updates its windows however late it lands, no state is kept
+    and no watermark drops a line. Read the windows with ``congestion_windows``.
     """
-    r = typed_readings(lines, metric, keep=[F.lower(F.trim("predominant_color")).alias("_color")])
-    r = r.where(F.col("id").isNotNull() & F.col("ts").isNotNull()).withColumn("_event", utc_instant("ts"))
-    agg = (
-        r.withWatermark("_event", lateness)
-        .groupBy("id", F.window("_event", "1 hour").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count_if(F.col("_color").isin("red", "red_wine")).alias("n_red"),
-            F.avg("traffic_value").alias("mean_value"),
-        )
-    )
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "id",
-            F.convert_timezone(None, F.lit("UTC"), F.col("w.start")).alias("window_start"),
-            F.convert_timezone(None, F.lit("UTC"), F.col("w.end")).alias("window_end"),
-            "n_lines",
-            "n_red",
-            (F.col("n_red") / F.col("n_lines")).alias("red_share"),
-            "mean_value",
+        r = typed_readings(batch, metric, keep=[F.lower(F.trim("predominant_color")).alias("_color")])
+        into_hour = F.make_dt_interval(F.lit(0), F.lit(0), F.minute("ts"), F.second("ts"))
+        parts = r.where(F.col("id").isNotNull() & F.col("ts").isNotNull()).groupBy("id", (F.col("ts") - into_hour).alias("window_start")).agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count_if(F.col("_color").isin("red", "red_wine")).alias("n_red"),
+            F.sum("traffic_value").alias("sum_value"),
+            F.count("traffic_value").alias("n_values"),
         )
-        write_batch(rows, batch_id, out)
+        write_batch(parts, batch_id, out)
 
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(emit)
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit)
     return _trigger(writer, available_now, interval).start()
 
 
+def congestion_windows(parts: DataFrame) -> DataFrame:
+    """Hourly windows per location from the recorded parts: lines, red share and mean value."""
+    total = parts.groupBy("id", "window_start").agg(*[F.sum(c).alias(c) for c in ("n_lines", "n_red", "sum_value", "n_values")])
+    return total.select(
+        "id",
+        "window_start",
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        "n_lines",
+        "n_red",
+        (F.col("n_red") / F.col("n_lines")).alias("red_share"),
+        F.try_divide("sum_value", "n_values").alias("mean_value"),
+    )
+
+
 def _file_facts(batch: DataFrame) -> DataFrame:
     """Per landed file of a micro-batch: lines, landing time and stamp facts."""
     files = batch.groupBy("file_path").agg(
@@ -194,9 +194,9 @@ def file_census(files: DataFrame) -> DataFrame:
 def start_late_file_alerts(
     lines: DataFrame, out: str, checkpoint: str, max_delay_hours: float = 24.0, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
-    """Emit one alert per file landing more than ``max_delay_hours`` after its stamp.
+    """Record files landing more than ``max_delay_hours`` after their stamp.
 
-    Alerts of a micro-batch are written idempotently with its batch id, so a
+    Read the alerts with ``late_file_alerts``, which gives one for each file. Records of a micro-batch are written idempotently with its batch id, so a
     replay after a restart never alerts twice.
     """
 
@@ -208,6 +208,13 @@ def start_late_file_alerts(
     return _trigger(writer, available_now, interval).start()
 
 
+def late_file_alerts(records: DataFrame) -> DataFrame:
+    """One alert per late file, also where its lines came in several micro-batches."""
+    return records.groupBy("file_path").agg(
+        F.first("ts").alias("ts"), F.max("file_modified").alias("file_modified"), F.max("delay_hours").alias("delay_hours"), F.sum("n_lines").alias("n_lines")
+    )
+
+
 def start_quality_monitor(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Per micro-batch: lines, files, NULLs per field and exactly repeated lines.
 

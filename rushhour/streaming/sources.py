@@ -8,6 +8,10 @@ from pyspark.sql import types as T
 
 from rushhour.sources.files import CSV_GLOB, CSV_OPTIONS, SNAPSHOT_FIELDS, SNAPSHOT_SCHEMA, _strip_root
 
+# Spark skips files older than this against the newest one; late files must never be skipped.
+# The names of all files read so far are kept in the checkpoint for as long.
+KEEP_FILES = "36500d"
+
 # Shape of stored snapshot lines: the file they came from plus the five fields.
 SNAPSHOT_ROWS_SCHEMA = T.StructType(
     [T.StructField("file_path", T.StringType()), T.StructField("file_modified", T.TimestampType())]
@@ -28,7 +32,7 @@ def snapshot_stream(
     ``fmt="parquet"`` reads drops already shaped like stored snapshot lines.
     A file is always processed whole within one micro-batch.
     """
-    reader = spark.readStream.option("latestFirst", "false")
+    reader = spark.readStream.option("latestFirst", "false").option("maxFileAge", KEEP_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "csv":
