@@ -34,7 +34,8 @@ START_BITS = 47
 # The low bits of a mark hold a place in a chunk, the others those of an anchor's hash.
 _PLACE = np.uint64((1 << 24) - 1)
 # Rows carry part of the anchor's hash, as their class tells windows apart; fewer bits shuffle less.
-_ANCHOR_BITS, _SINGLE_BITS = np.uint64((1 << 40) - 1), np.uint64((1 << 24) - 1)
+# The upper ones stand beside the class in a row, which leaves longer runs of zeros to compress.
+_ANCHOR_BITS, _SINGLE_BITS = (np.uint64((1 << 64) - (1 << 64 - bits)) for bits in (40, 24))
 _PART = 0xFFFF
 _P1, _P2 = np.uint64(0x9E3779B185EBCA87), np.uint64(0xC2B2AE3D27D4EB4F)
 _RUNS = "anchor long, class long, doc long, start long, windows long"
