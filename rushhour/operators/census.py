@@ -7,7 +7,7 @@ per-file work then runs once per file instead of once per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rushhour.functions.paths import feed_folder_year, is_csv_name, is_resend_name, logical_path, zone_of
@@ -213,3 +213,42 @@ def hour_coverage(rows: DataFrame, tz: str = DEFAULT_TZ, hours_df: DataFrame | N
         F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"),
         F.coalesce(F.col("n_lines") > 0, F.lit(False)).alias("present"),
     )
+
+
+def zone_outages(files: DataFrame) -> DataFrame:
+    """Hours in which a zone should have sent a file but sent none, as maximal runs.
+
+    A zone is expected in the hours of day that it fills on at least half as
+    many dates as its busiest one. Only filled hours are sorted: what is
+    missing between two of them follows from the calendar, so a long silence
+    costs no more than a short one.
+    """
+    ts = parse_stamp(extract_stamp("file_path"))
+    stamped = files.where(is_csv_name("file_path")).select(zone_of("file_path").alias("zone"), ts.alias("ts"))
+    # Hours are numbered from 1970-01-01 00:00 UTC.
+    slot = F.datediff(F.to_date("ts"), F.lit("1970-01-01").cast("date")) * 24 + F.hour("ts")
+    filled = stamped.where("zone is not null and ts is not null").select("zone", slot.alias("slot")).distinct()
+
+    hours = filled.groupBy("zone", F.pmod("slot", F.lit(24)).alias("hour")).agg(F.count(F.lit(1)).alias("n_dates"))
+    zones = hours.groupBy("zone").agg(F.max("n_dates").alias("most"), F.collect_list(F.struct("hour", "n_dates")).alias("hours"))
+    expected = F.transform(F.filter("hours", lambda h: h["n_dates"] * 2 >= F.col("most")), lambda h: h["hour"])
+    ends = filled.groupBy("zone").agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
+    zones = zones.select("zone", expected.alias("expected")).join(ends, "zone")
+
+    divides = F.array_contains("expected", F.pmod("slot", F.lit(24))) | F.col("slot").isin(F.col("first"), F.col("last"))
+    following = F.lead("slot").over(Window.partitionBy("zone").orderBy("slot"))
+    gaps = filled.join(zones, "zone").where(divides).select(
+        "zone", "expected", (F.col("slot") + 1).alias("a"), (following - 1).alias("b")
+    ).where("a <= b")
+    missed = gaps.select(
+        "zone",
+        F.array_min(F.transform("expected", lambda h: F.col("a") + F.pmod(h - F.col("a"), F.lit(24)))).alias("start"),
+        F.array_max(F.transform("expected", lambda h: F.col("b") - F.pmod(F.col("b") - h, F.lit(24)))).alias("end"),
+        F.aggregate(
+            "expected", F.lit(0).cast("long"),
+            lambda n, h: n + F.floor((F.col("b") - h) / 24) - F.floor((F.col("a") - 1 - h) / 24),
+        ).alias("n_missed"),
+    )
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    at = lambda hour: epoch + F.make_dt_interval(F.lit(0), F.col(hour))
+    return missed.where("n_missed > 0").select("zone", at("start").alias("window_start"), at("end").alias("window_end"), "n_missed")

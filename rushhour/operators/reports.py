@@ -110,3 +110,24 @@ def ranked_map_points(labelled: DataFrame, cols: Sequence[str]) -> DataFrame:
         "id", "Coordx", "Coordy", "cluster_id", "level", "rank", color.alias("color"), "legend",
         F.format_string("id: %d, Cluster: %d", F.col("id"), F.col("cluster_id")).alias("popup"),
     )
+
+
+def membership_changes(before: DataFrame, after: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Which locations changed their congestion rank between two labelled tables.
+
+    Clusters are matched by their rank's label, as a refit may permute the
+    numbers. One row per id of either table, the NULL id included; where a
+    table lacks the id, its columns and ``changed`` are NULL.
+    """
+
+    def labelled(table: DataFrame, name: str) -> DataFrame:
+        ranks = rank_labels(table, cols).select("cluster_id", "label")
+        return table.join(ranks, "cluster_id").select(
+            F.col("id").alias(f"id_{name}"), F.col("cluster_id").alias(f"cluster_{name}"), F.col("label").alias(f"label_{name}")
+        )
+
+    both = labelled(before, "before").join(labelled(after, "after"), F.col("id_before").eqNullSafe(F.col("id_after")), "full")
+    return both.select(
+        F.coalesce("id_before", "id_after").alias("id"), "cluster_before", "cluster_after", "label_before", "label_after",
+        (F.col("label_before") != F.col("label_after")).alias("changed"),
+    )

@@ -314,3 +314,34 @@ SELECT a.id, a.lon AS lon_2024, a.lat AS lat_2024, b.lon AS lon_2025, b.lat AS l
 FROM per a JOIN per b ON a.id = b.id AND a.source = 2024 AND b.source = 2025
 WHERE abs(a.lon - b.lon) > 0 OR abs(a.lat - b.lat) > 0
 """
+
+
+def zone_outage_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed outages: runs of hours in which a zone's usual snapshot file is missing."""
+    return ops.zone_outages(Inputs(spark, tables_dir).snapshot_files())
+
+
+ZONE_OUTAGE_WINDOWS_SQL = r"""
+WITH stamps AS (
+  SELECT regexp_extract(file_path, 'landing/([^/]*)', 1) AS zone,
+         CASE WHEN regexp_extract(regexp_extract(file_path, '[^/]*$', 0), '([0-9]{14})', 1) <> ''
+              THEN regexp_extract(regexp_extract(file_path, '[^/]*$', 0), '([0-9]{14})', 1)
+              ELSE regexp_extract(file_path, '([0-9]{14})', 1) END AS stamp
+  FROM snapshot_files WHERE lower(file_path) LIKE '%.csv'
+),
+filled AS (
+  SELECT DISTINCT zone, date_trunc('hour', TRY_STRPTIME(stamp, '%Y%m%d%H%M%S')) AS slot FROM stamps
+  WHERE zone <> '' AND TRY_CAST(substr(stamp, 13, 2) AS INTEGER) < 60 AND TRY_STRPTIME(stamp, '%Y%m%d%H%M%S') IS NOT NULL
+),
+cadence AS (SELECT zone, hour(slot) AS h, count(*) AS n FROM filled GROUP BY ALL),
+expected AS (SELECT zone, h FROM cadence QUALIFY 2 * n >= max(n) OVER (PARTITION BY zone)),
+hours AS (SELECT zone, unnest(generate_series(min(slot), max(slot), INTERVAL 1 HOUR)) AS slot FROM filled GROUP BY zone),
+slots AS (
+  SELECT s.zone, s.slot, f.slot IS NOT NULL AS sent,
+         count(f.slot) OVER (PARTITION BY s.zone ORDER BY s.slot) AS run
+  FROM hours s JOIN expected e ON s.zone = e.zone AND hour(s.slot) = e.h
+  LEFT JOIN filled f ON f.zone = s.zone AND f.slot = s.slot
+)
+SELECT zone, min(slot) AS window_start, max(slot) AS window_end, count(*) AS n_missed
+FROM slots WHERE NOT sent GROUP BY zone, run
+"""

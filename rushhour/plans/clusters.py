@@ -309,6 +309,24 @@ def recluster_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def cluster_membership_changes(spark: SparkSession, tables_dir: str, before: int = 2024, after: int = 2025) -> DataFrame:
+    """Locations whose traffic pattern shifted: their cluster's congestion rank in two stamp years.
+
+    Each year is clustered on its own and stored; the stored tables are compared.
+    """
+    prof = materialize(spark, profile_by_year(spark, tables_dir), "profile_by_year")
+
+    def clustered(year: int) -> DataFrame:
+        rows = prof.where(F.col("year_partition") == year)
+        if rows.isEmpty():
+            labelled = rows.withColumn("cluster_id", F.lit(None).cast("int"))
+        else:
+            labelled, _ = cl.cluster_table(rows, k=4, seed=42, cols=FEATURES)
+        return materialize(spark, labelled.select("id", "cluster_id", *FEATURES), f"clusters_{year}")
+
+    return rep.membership_changes(clustered(before), clustered(after), FEATURES)
+
+
 def score_profiles_with_saved_centres(spark: SparkSession, tables_dir: str, fit_year: int = 2024, score_year: int = 2025) -> DataFrame:
     """Label the 2025 profiles with centres fitted on 2024, without refitting.
 
