@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rushhour.functions.parsing import to_double, to_int
 from rushhour.functions.stamps import DEFAULT_TZ, hour_of_day, parse_stamp, to_local, with_stamp
-from rushhour.operators.columns import DEFAULT_METRIC, TARGET_HOURS, filter_hours, hour_column, rename_hour_columns, require_columns
+from rushhour.operators.columns import DEFAULT_METRIC, TARGET_HOURS, hour_column, rename_hour_columns, require_columns
+from rushhour.operators.locations import broadcast_if_small
+from rushhour.sources.tables import materialize
 
 
 def typed_readings(rows: DataFrame, metric: str = DEFAULT_METRIC, tz: str = DEFAULT_TZ, keep: Sequence[str] = ()) -> DataFrame:
@@ -47,28 +49,22 @@ def with_local_hour(df: DataFrame, ts: str = "datatime_ts", tz: str = DEFAULT_TZ
     return df.withColumn("hour_mx", hour_of_day(to_local(ts, tz)))
 
 
-def distinct_hours(df: DataFrame, hours: Sequence[int] = TARGET_HOURS, col: str = "hour_mx") -> DataFrame:
-    """Local hours present before and after the target-hour filter, with line counts.
+def hourly_mean(readings: DataFrame, keys: Sequence[str] = ("id",), hours: Sequence[int] = TARGET_HOURS, hour: str = "hour_mx", value: str = "traffic_value") -> DataFrame:
+    """Unweighted mean per key and listed hour over all dates, in long form.
 
-    ``stage`` is ``before`` (every hour, NULL included) or ``after`` (only
-    target hours).
+    NULL values are skipped, zeros count; ``n_values`` is the number of
+    values averaged. All hours of a key are aggregated in one row and unfolded
+    afterwards, so the hour is computed once per line, and a hot location
+    costs one row per task, not one per line.
     """
-    counts = df.groupBy(F.col(col).alias("hour_mx")).agg(F.count(F.lit(1)).alias("n_lines"))
-    before = counts.select(F.lit("before").alias("stage"), "hour_mx", "n_lines")
-    after = filter_hours(counts, hours).select(F.lit("after").alias("stage"), "hour_mx", "n_lines")
-    return before.unionByName(after)
-
 
-def hourly_mean(readings: DataFrame, keys: Sequence[str] = ("id",), hour: str = "hour_mx", value: str = "traffic_value") -> DataFrame:
-    """Unweighted mean per key and hour over all dates, in long form.
+    def at(h: int) -> Column:
+        seen = F.col(hour) == h
+        mean, n_values = F.avg(F.when(seen, F.col(value))), F.count(F.when(seen, F.col(value)))
+        return F.struct(F.lit(h).alias("hour_mx"), mean.alias("traffic_mean"), n_values.alias("n_values"), F.count_if(seen).alias("_lines"))
 
-    NULL values are skipped, zeros count; ``n_values`` is the number of
-    values averaged. The aggregate is partial before the shuffle, so a hot
-    location costs one row per task, not one per line.
-    """
-    return readings.groupBy(*keys, hour).agg(
-        F.avg(value).alias("traffic_mean"), F.count(value).alias("n_values")
-    )
+    wide = readings.groupBy(*keys).agg(F.array(*[at(h) for h in hours]).alias("_hours"))
+    return wide.select(*keys, F.inline("_hours")).where(F.col("_lines") > 0).drop("_lines")
 
 
 def hour_profile(readings: DataFrame, keys: Sequence[str] = ("id",), hours: Sequence[int] = TARGET_HOURS, hour: str = "hour_mx", value: str = "traffic_value") -> DataFrame:
@@ -95,3 +91,36 @@ def pivot_hours(long: DataFrame, hours: Sequence[int] = TARGET_HOURS, keys: Sequ
     """
     wide = long.groupBy(*keys).pivot("hour_mx", list(hours)).agg(F.first("traffic_mean"))
     return rename_hour_columns(wide, hours)
+
+
+def backtest(readings: DataFrame) -> DataFrame:
+    """How well earlier months predict each month's readings at an hour.
+
+    ``readings`` has ``id``, ``hour_mx``, ``month`` and ``traffic_value``, none NULL. A reading is
+    predicted by the mean of its location at that hour in all earlier months; ``common_mae`` is the
+    error that one curve for all locations makes on the same readings. Readings without earlier ones
+    of their location and hour are counted in ``n_new``. Equal readings are counted once and weighed,
+    so a hot location shrinks before the joins.
+    """
+    spark = readings.sparkSession
+    values = readings.groupBy("id", "hour_mx", "month", "traffic_value").agg(F.count(F.lit(1)).alias("n"))
+    values = materialize(spark, values, "backtest_values")
+
+    def predictions(keys: list[str], name: str) -> DataFrame:
+        months = values.groupBy(*keys, "month").agg(F.sum(F.col("traffic_value") * F.col("n")).alias("total"), F.sum("n").alias("n"))
+        earlier = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+        mean = F.sum("total").over(earlier) / F.sum("n").over(earlier)
+        return broadcast_if_small(materialize(spark, months.select(*keys, "month", mean.alias(name)), name))
+
+    judged = values.join(predictions(["id", "hour_mx"], "own"), ["id", "hour_mx", "month"]).join(predictions(["hour_mx"], "common"), ["hour_mx", "month"])
+    known = F.when(F.col("own").isNotNull(), F.col("n"))
+
+    def error(prediction: str) -> Column:
+        return F.try_divide(F.sum(F.abs(F.col("traffic_value") - F.col(prediction)) * known), F.sum(known))
+
+    return judged.groupBy("month", "hour_mx").agg(
+        F.coalesce(F.sum(known), F.lit(0)).alias("n_predicted"),
+        (F.sum("n") - F.coalesce(F.sum(known), F.lit(0))).alias("n_new"),
+        error("own").alias("mae"),
+        error("common").alias("common_mae"),
+    )

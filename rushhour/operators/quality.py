@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rushhour.functions.paths import is_csv_name
+from rushhour.operators.columns import DEFAULT_METRIC
+from rushhour.operators.profiles import typed_readings
 
 log = logging.getLogger(__name__)
 
@@ -172,3 +174,14 @@ def row_counts(stages: dict[str, DataFrame]) -> DataFrame:
 
     parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("stage"), "n_rows") for name, df in stages.items()]
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def judged_readings(rows: DataFrame, metric: str = DEFAULT_METRIC) -> DataFrame:
+    """Snapshot lines as typed readings beside their original text, with the ``reasons`` why one is unusable.
+
+    Reasons, in this order: ``bad_id`` (no number in the INT range), ``bad_stamp`` (no real time in the
+    file's name or path) and ``bad_value`` (no finite number). A usable line has none.
+    """
+    typed = typed_readings(rows, metric, keep=["file_path", F.col("id").alias("id_text"), F.col(metric).alias("value_text")])
+    checks = {"bad_id": "id", "bad_stamp": "ts", "bad_value": "traffic_value"}
+    return typed.withColumn("reasons", F.array_compact(F.array(*[F.when(F.col(c).isNull(), reason) for reason, c in checks.items()])))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -112,6 +113,33 @@ def ranked_map_points(labelled: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
+def tile_pyramid(points: DataFrame, zooms: int = 14) -> DataFrame:
+    """Map points grouped into web-map tiles, one row per zoom level below ``zooms`` and tile with points.
+
+    ``points`` has ``Coordx``, ``Coordy`` (degrees), ``legend`` and ``rank``. Points beyond the square
+    of the map projection are left out. Points are counted in the tiles of the finest level first; a
+    coarser tile is a sum of those. ``main_legend`` is the most frequent one, ties to the smaller rank.
+    """
+    finest = zooms - 1
+    lat = F.radians("Coordy")
+    tile_x = F.floor(2.0**finest * (F.col("Coordx") + 180) / 360)
+    tile_y = F.floor(2.0**finest * (1 - F.ln(F.tan(lat) + 1 / F.cos(lat)) / math.pi) / 2)
+    on_map = points.where("Coordx >= -180 and Coordx < 180 and Coordy between -85.05 and 85.05")
+    sums = [F.sum(c).alias(c) for c in ("n", "lon", "lat")]
+    tiles = on_map.select("legend", "rank", tile_x.alias("x"), tile_y.alias("y"), F.lit(1).alias("n"), F.col("Coordx").alias("lon"), F.col("Coordy").alias("lat"))
+    tiles = tiles.groupBy("x", "y", "legend", "rank").agg(*sums)
+    levels = tiles.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(finest))))
+    up = F.expr(f"{finest} - zoom")
+    levels = levels.withColumns({"x": F.call_function("shiftright", "x", up), "y": F.call_function("shiftright", "y", up)})
+    named = levels.groupBy("zoom", "x", "y", "legend", "rank").agg(*sums)
+    return named.groupBy("zoom", F.col("x").cast("int").alias("tile_x"), F.col("y").cast("int").alias("tile_y")).agg(
+        F.sum("n").alias("n_locations"),
+        (F.sum("lon") / F.sum("n")).alias("center_lon"),
+        (F.sum("lat") / F.sum("n")).alias("center_lat"),
+        F.max_by("legend", F.struct("n", -F.col("rank"))).alias("main_legend"),
+    )
+
+
 def membership_changes(before: DataFrame, after: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Which locations changed their congestion rank between two labelled tables.
 

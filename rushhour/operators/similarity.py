@@ -1,104 +1,156 @@
 """Exact similarity search between location profiles without forming all pairs.
 
-Both searches are range joins in feature space. Points are bucketed into a
-grid on a few of their coordinates; two points within distance ``w`` differ
-by at most ``w`` in every coordinate, so they sit in the same or adjacent
-cells. Each point probes only the ``3^dims`` cells around it with an
-equi-join on the cell key, and exact distances are computed on those
-candidates alone.
+About the square root of the points serve as pivots, and every point belongs to its nearest one.
+The triangle inequality, over all dimensions, then tells which groups can hold a point within a
+given distance of a query; only those are joined with it. Pivots follow the density of the points,
+so a group holds about as many points as there are groups, and the compared share falls as the
+table grows.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rushhour.sources.tables import materialize
 
+ROWS_AT_ONCE = 512
+# Bounds are this much wider than computed, which covers rounding.
+SLACK = 1e-6
 
-def _sq_dist(a: str, b: str, n: int) -> Column:
-    total = None
+
+def _distance(a: str, b: str, n: int) -> Column:
+    total = F.lit(0.0)
     for i in range(n):
         d = F.col(a)[i] - F.col(b)[i]
-        total = d * d if total is None else total + d * d
-    return total
+        total = total + d * d
+    return F.sqrt(total)
 
 
-def _cells(vec: str, dims: int, width: float) -> list[Column]:
-    return [F.floor(F.col(vec)[j] / F.lit(width)).cast("long") for j in range(dims)]
+def _to_pivots(vecs: pd.Series, pivots: np.ndarray) -> np.ndarray:
+    rows = np.stack(vecs.to_numpy())
+    squares = (rows**2).sum(1)[:, None] + (pivots**2).sum(1)[None] - 2 * rows @ pivots.T
+    return np.sqrt(np.maximum(squares, 0))
 
 
-def _probe(points: DataFrame, queries: DataFrame, dims: int, width: float) -> DataFrame:
-    """Candidate pairs ``(qid, qvec, pid, pvec)``: points in the cells around each query."""
-    offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product((-1, 0, 1), repeat=dims)])
-    q = queries.select(
-        F.col("id").alias("qid"), F.col("vec").alias("qvec"), *[c.alias(f"qc{j}") for j, c in enumerate(_cells("vec", dims, width))]
-    ).withColumn("_off", F.explode(offsets))
-    q = q.select("qid", "qvec", *[(F.col(f"qc{j}") + F.col("_off")[j]).alias(f"k{j}") for j in range(dims)])
-    p = points.select(
-        F.col("id").alias("pid"), F.col("vec").alias("pvec"), *[c.alias(f"k{j}") for j, c in enumerate(_cells("vec", dims, width))]
-    )
-    return q.join(p, [f"k{j}" for j in range(dims)]).where(F.col("qid") != F.col("pid"))
+@dataclass(frozen=True)
+class PivotIndex:
+    """Points with the number of their nearest pivot (``home``), and what each pivot's group looks like.
+
+    ``reach`` is the distance from a pivot to the farthest point of its group, ``size`` the sum of
+    the group's ``weight``; both have one entry per pivot, like ``pivots`` itself.
+    """
+
+    points: DataFrame
+    pivots: np.ndarray
+    reach: np.ndarray
+    size: np.ndarray
+
+    def _groups(self, choose: Callable[[np.ndarray, np.ndarray], list[np.ndarray]], *inputs: str) -> Column:
+        pivots = self.pivots
+
+        def probe(vecs: pd.Series, within: pd.Series) -> pd.Series:
+            found = []
+            for i in range(0, len(vecs), ROWS_AT_ONCE):
+                part = slice(i, i + ROWS_AT_ONCE)
+                found += choose(_to_pivots(vecs.iloc[part], pivots), within.iloc[part].to_numpy(float))
+            return pd.Series(found, dtype=object)
+
+        return F.explode(F.pandas_udf(probe, "array<int>")(*inputs))
+
+    def close_groups(self, vec: str, wanted: str) -> Column:
+        """The groups nearest to ``vec``, as many as it takes to hold ``wanted`` points."""
+        size = self.size
+
+        def choose(apart: np.ndarray, count: np.ndarray) -> list[np.ndarray]:
+            order = np.argsort(apart, axis=1)
+            before = np.cumsum(size[order], axis=1) - size[order]
+            return [o[b < c] for o, b, c in zip(order, before, count)]
+
+        return self._groups(choose, vec, wanted)
+
+    def groups_within(self, vec: str, distance: str) -> Column:
+        """Every group that may hold a point within ``distance`` of ``vec``."""
+        reach = self.reach
 
+        def choose(apart: np.ndarray, within: np.ndarray) -> list[np.ndarray]:
+            nearest = np.maximum(apart - reach, (apart - apart.min(axis=1, keepdims=True)) / 2)
+            return [np.flatnonzero(row) for row in nearest <= within[:, None] + SLACK]
 
-def nearest_neighbors(points: DataFrame, n_dims: int, k: int = 5, grid_dims: int = 3) -> DataFrame:
+        return self._groups(choose, vec, distance)
+
+
+def pivot_index(points: DataFrame) -> PivotIndex | None:
+    """Index ``points`` (``vec``, ``weight`` and any other columns); None for an empty table.
+
+    Only the pivots and one summary row for each reach the driver.
+    """
+    n_pivots = math.ceil(math.sqrt(points.count()))
+    if not n_pivots:
+        return None
+    chosen = points.select("vec").orderBy(F.xxhash64("vec"), "vec").limit(n_pivots).collect()
+    pivots = np.unique(np.array([r["vec"] for r in chosen], float), axis=0)
+
+    def nearest(vecs: pd.Series) -> pd.DataFrame:
+        parts = [_to_pivots(vecs.iloc[i : i + ROWS_AT_ONCE], pivots) for i in range(0, len(vecs), ROWS_AT_ONCE)]
+        return pd.DataFrame({"home": np.concatenate([p.argmin(1) for p in parts]), "apart": np.concatenate([p.min(1) for p in parts])})
+
+    homed = points.withColumn("_near", F.pandas_udf(nearest, "home int, apart double")("vec"))
+    homed = materialize(points.sparkSession, homed.select(*points.columns, "_near.*"), "pivot_index")
+    reach, size = np.zeros(len(pivots)), np.zeros(len(pivots))
+    for home, far, total in homed.groupBy("home").agg(F.max("apart"), F.sum("weight")).collect():
+        reach[home], size[home] = far, total
+    return PivotIndex(homed.drop("apart"), pivots, reach, size)
+
+
+def nearest_neighbors(points: DataFrame, n_dims: int, k: int = 5) -> DataFrame:
     """The ``k`` nearest other points of every point (Euclidean), ties by smaller id.
 
-    ``points`` has ``id`` (non-NULL, unique) and ``vec`` (``ARRAY<DOUBLE>`` of
-    length ``n_dims``). The grid width starts so that cells hold about one
-    point; a point is settled once its k-th candidate lies within the width
-    (nothing outside the probed cells can be closer) or once the cells span
-    all points. Unsettled points retry with the width doubled. Each round's
-    result is stored under the work folder, so later rounds never replan or
-    recompute earlier ones.
-    Returns ``(id, rank, neighbor_id, distance)``.
+    ``points`` has ``id`` (non-NULL, unique) and ``vec`` (``ARRAY<DOUBLE>`` of length ``n_dims``).
+    Points with one and the same vector are searched once, and only their ``k + 1`` smallest ids can
+    be anyone's neighbours, so a crowd of equal profiles costs no more than one. A first search in
+    the closest groups bounds how far the neighbours can be; the second covers every group within it.
+    Returns ``(id, rank, neighbor_id, distance)``, fewer ranks where there are fewer points.
     """
     spark = points.sparkSession
-    grid_dims = min(grid_dims, n_dims)
-    stats = points.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.min(F.col("vec")[j]).alias(f"lo{j}") for j in range(grid_dims)],
-        *[F.max(F.col("vec")[j]).alias(f"hi{j}") for j in range(grid_dims)],
-    ).first()
-    n = stats["n"]
-    if not n:
-        return points.sparkSession.createDataFrame([], "id INT, rank INT, neighbor_id INT, distance DOUBLE")
-    span = max([(stats[f"hi{j}"] - stats[f"lo{j}"]) for j in range(grid_dims)] + [0.0])
-    width = max(span / max(n ** (1.0 / grid_dims), 1.0), 1e-9)
-    todo = points
-    done = None
-    while True:
-        covers = width >= span
-        cand = _probe(points, todo, grid_dims, width).select(
-            "qid", "pid", F.sqrt(_sq_dist("qvec", "pvec", n_dims)).alias("distance")
-        )
-        w = Window.partitionBy("qid").orderBy("distance", "pid")
-        ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        per = ranked.groupBy("qid").agg(F.count(F.lit(1)).alias("_c"), F.max("distance").alias("_kth"))
-        settled = per.where(F.lit(covers) | ((F.col("_c") >= k) & (F.col("_kth") <= width))).select("qid")
-        got = ranked.join(settled, "qid", "left_semi").select(
-            F.col("qid").alias("id"), F.col("rank").cast("int").alias("rank"), F.col("pid").alias("neighbor_id"), "distance"
-        )
-        got = materialize(spark, got, "neighbors_round")
-        done = got if done is None else done.unionByName(got)
-        if covers:
-            break
-        todo = materialize(spark, todo.join(got.select("id").distinct(), "id", "left_anti"), "neighbors_todo")
-        if todo.limit(1).count() == 0:
-            break
-        width *= 2.0
-    return done
-
-
-def correlated_pairs(points: DataFrame, min_r: float = 0.98, grid_dims: int = 3) -> DataFrame:
+    nth = F.row_number().over(Window.partitionBy("vec").orderBy("id"))
+    first = points.select("id", "vec", nth.alias("nth")).where(F.col("nth") <= k + 1)
+    shapes = first.groupBy("vec").agg(F.collect_list("id").alias("ids"), F.count("*").alias("weight"))
+    index = pivot_index(materialize(spark, shapes.withColumn("shape", F.array_min("ids")), "neighbor_shapes"))
+    if index is None:
+        return spark.createDataFrame([], "id INT, rank INT, neighbor_id INT, distance DOUBLE")
+    there = index.points.select("home", F.col("vec").alias("other"), "ids")
+
+    def search(asked: DataFrame, groups: Column) -> DataFrame:
+        pairs = asked.select("shape", "vec", groups.alias("home")).join(there, "home")
+        found = pairs.select("shape", _distance("vec", "other", n_dims).alias("distance"), F.explode("ids").alias("neighbor_id"))
+        rank = F.row_number().over(Window.partitionBy("shape").orderBy("distance", "neighbor_id"))
+        return found.withColumn("rank", rank).where(F.col("rank") <= k + 1)
+
+    close = search(index.points.withColumn("wanted", F.lit(k + 1)), index.close_groups("vec", "wanted")).groupBy("shape")
+    farthest = F.when(F.count("*") > k, F.max("distance")).otherwise(float("inf"))
+    bounds = materialize(spark, close.agg(farthest.alias("bound")), "neighbor_bounds")
+    near = search(index.points.join(bounds, "shape"), index.groups_within("vec", "bound")).groupBy("shape").agg(
+        F.array_sort(F.collect_list(F.struct("distance", "neighbor_id"))).alias("near")
+    )
+    answers = index.points.select("shape", "vec").join(near, "shape").select("vec", "near")
+    others = F.slice(F.filter("near", lambda other: other["neighbor_id"] != F.col("id")), 1, k)
+    ranked = points.join(answers, "vec").select("id", F.posexplode(others).alias("at", "other"))
+    return ranked.select("id", (F.col("at") + 1).alias("rank"), "other.neighbor_id", "other.distance")
+
+
+def correlated_pairs(points: DataFrame, min_r: float = 0.98) -> DataFrame:
     """All pairs ``id_a < id_b`` whose vectors have Pearson correlation at least ``min_r``.
 
     Each non-constant vector is centred and scaled to unit length; then the
     correlation is their dot product and ``r >= min_r`` is a Euclidean range
-    ``sqrt(2 - 2 min_r)``, found with the grid probe. Constant vectors have
+    ``sqrt(2 - 2 min_r)``, searched through the pivots. Constant vectors have
     no correlation and take no part.
     """
     size = F.size("x")
@@ -106,11 +158,13 @@ def correlated_pairs(points: DataFrame, min_r: float = 0.98, grid_dims: int = 3)
     centred = F.transform("x", lambda v: v - mean)
     norm = F.sqrt(F.aggregate(centred, F.lit(0.0), lambda acc, v: acc + v * v))
     unit = points.where(F.array_max("x") > F.array_min("x")).select(
-        "id", F.transform(centred, lambda v: F.try_divide(v, norm)).alias("vec")
-    )
-    radius = math.sqrt(max(2.0 - 2.0 * min_r, 0.0))
-    cand = _probe(unit, unit, grid_dims, max(radius, 1e-9)).where(F.col("qid") < F.col("pid"))
-    dot = F.aggregate(F.zip_with("qvec", "pvec", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-    return cand.select(F.col("qid").alias("id_a"), F.col("pid").alias("id_b"), dot.alias("r")).where(
-        F.col("r") >= F.lit(min_r)
+        "id", F.transform(centred, lambda v: F.try_divide(v, norm)).alias("vec"), F.lit(1).alias("weight")
     )
+    index = pivot_index(unit)
+    if index is None:
+        return points.sparkSession.createDataFrame([], "id_a INT, id_b INT, r DOUBLE")
+    asked = index.points.withColumn("within", F.lit(math.sqrt(max(2.0 - 2.0 * min_r, 0.0))))
+    asked = asked.select(F.col("id").alias("id_a"), F.col("vec").alias("a"), index.groups_within("vec", "within").alias("home"))
+    pairs = asked.join(index.points.select("home", F.col("id").alias("id_b"), F.col("vec").alias("b")), "home").where("id_a < id_b")
+    dot = F.aggregate(F.zip_with("a", "b", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+    return pairs.select("id_a", "id_b", dot.alias("r")).where(F.col("r") >= F.lit(min_r))

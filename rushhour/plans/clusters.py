@@ -208,6 +208,11 @@ def fitted_cluster_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.ranked_map_points(cluster_job(spark, tables_dir), FEATURES)
 
 
+def map_tile_pyramid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted cluster map in tiles for every zoom level below 14, so that large maps stay drawable."""
+    return rep.tile_pyramid(fitted_cluster_map(spark, tables_dir))
+
+
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four k-means centres (seed 42) in standardised units, with size and cost.
 

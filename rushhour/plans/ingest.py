@@ -19,7 +19,7 @@ from rushhour.operators.quality import log_quality, log_reconciled, null_profile
 from rushhour.operators.quality import quality_report as quality_op
 from rushhour.operators.quality import reconcile_counts as reconcile_op
 from rushhour.operators.quality import sample_rows
-from rushhour.plans.jobs import write_bronze, write_silver
+from rushhour.plans.jobs import write_bronze, write_readings, write_silver
 from rushhour.plans.layers import BRONZE_COLUMNS, SILVER_COLUMNS, build_bronze, build_silver, snapshot_lines
 from rushhour.plans.sql_common import LOCATIONS, READINGS, with_ctes
 from rushhour.sources.files import SNAPSHOT_FIELDS
@@ -233,6 +233,23 @@ FROM local_readings
 """
 
 
+def reading_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored snapshot lines that no profile can use, with the reasons, so a broken export is traced.
+
+    The usable readings are stored beside them as a typed table.
+    """
+    base = work_dir(spark, "reading_quarantine_job")
+    return write_readings(spark, Inputs(spark, tables_dir).snapshot_rows(), f"{base}/readings", f"{base}/quarantine")
+
+
+READING_QUARANTINE_JOB_SQL = with_ctes(READINGS) + """
+SELECT file_path, id, linear_color_weighting,
+       list_filter([CASE WHEN id_int_ IS NULL THEN 'bad_id' END, CASE WHEN ts_ IS NULL THEN 'bad_stamp' END,
+                    CASE WHEN v_ IS NULL THEN 'bad_value' END], lambda x: x IS NOT NULL) AS reasons
+FROM readings WHERE id_int_ IS NULL OR ts_ IS NULL OR v_ IS NULL
+"""
+
+
 def sample_rows_keyed(spark: SparkSession, tables_dir: str, fraction: float = 0.01) -> DataFrame:
     """A repeatable 1 % sample of snapshot lines; identical lines are kept together."""
     rows = Inputs(spark, tables_dir).snapshot_rows()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rushhour.operators.columns import TARGET_HOURS, feature_columns, filter_hours, hour_column
 from rushhour.operators.locations import attach_locations, consolidate_catalogs
 from rushhour.operators.profiles import hourly_mean as hourly_mean_op
-from rushhour.operators.profiles import typed_readings
+from rushhour.operators.profiles import backtest, typed_readings
 from rushhour.plans.jobs import write_bronze, write_gold, write_silver
 from rushhour.plans.layers import GOLD_KEYS, gold_profile as gold_profile_op
 from rushhour.plans.sql_common import LOCATIONS, READINGS, TARGET_HOURS_SQL, with_ctes
@@ -109,7 +109,7 @@ SELECT 'after', hour_mx_, count(*) FROM local_readings WHERE hour_mx_ IN {TARGET
 
 def _hourly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    long = hourly_mean_op(filter_hours(typed_readings(inp.snapshot_rows())))
+    long = hourly_mean_op(typed_readings(inp.snapshot_rows()))
     return attach_locations(long, consolidate_catalogs(inp.catalogs())).select(
         "id", "hour_mx", "traffic_mean", "n_values", "Coordx", "Coordy"
     )
@@ -302,6 +302,27 @@ SELECT * FROM (
 """
 
 
+def profile_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, how far readings lie from their location's earlier profile, and from a common curve.
+
+    Shows whether a profile per location is worth having: it should err less than one curve for all.
+    """
+    usable = filter_hours(_readings(spark, tables_dir)).where(F.col("id").isNotNull() & F.col("traffic_value").isNotNull())
+    return backtest(usable.select("id", "hour_mx", F.to_date(F.trunc("local_ts", "month")).alias("month"), "traffic_value"))
+
+
+PROFILE_BACKTEST_SQL = with_ctes(READINGS) + f"""
+, r AS (SELECT id_int_ AS id, hour_mx_ AS hour_mx, CAST(date_trunc('month', local_ts_) AS DATE) AS month, v_ AS v
+        FROM local_readings WHERE id_int_ IS NOT NULL AND v_ IS NOT NULL AND hour_mx_ IN {TARGET_HOURS_SQL}),
+  p AS (SELECT r.*, (SELECT avg(e.v) FROM r e WHERE e.id = r.id AND e.hour_mx = r.hour_mx AND e.month < r.month) AS own,
+               (SELECT avg(e.v) FROM r e WHERE e.hour_mx = r.hour_mx AND e.month < r.month) AS common
+        FROM r)
+SELECT month, hour_mx, count(own) AS n_predicted, count(*) - count(own) AS n_new, avg(abs(v - own)) AS mae,
+       avg(abs(v - common)) FILTER (WHERE own IS NOT NULL) AS common_mae
+FROM p GROUP BY month, hour_mx
+"""
+
+
 def preview_hourly_means(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first ten hourly means in id and hour order (NULLs first), numbered."""
     m = _hourly_mean(spark, tables_dir)

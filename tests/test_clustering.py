@@ -1,9 +1,11 @@
+import math
+
 import random
 
 import pytest
 
 from rushhour.operators import clustering as cl
-from rushhour.operators.reports import cluster_series, map_points, rank_labels
+from rushhour.operators.reports import cluster_series, map_points, rank_labels, tile_pyramid
 
 
 def test_standardize_uses_sample_deviation_and_zero_for_constants(spark):
@@ -64,3 +66,18 @@ def test_reports(spark):
     assert pts == {1: ("#ff7f0e", "medium/high", "id: 1, Cluster: 0"), 3: ("#000000", "Cluster 7", "id: 3, Cluster: 7")}
     ranks = {r.cluster_id: (r.rank, r.label) for r in rank_labels(df, ["traffic_07", "traffic_09"]).collect()}
     assert ranks == {0: (1, "rank 1"), 7: (2, "rank 2")}
+
+
+def test_tile_pyramid(spark):
+    rows = [(-103.0, 20.0, "high", 1), (-103.0, 20.0, "very low", 4), (-102.9, 20.1, "very low", 4), (10.0, -50.0, "high", 1), (5.0, 89.0, "high", 1), (180.0, 0.0, "high", 1), (None, 1.0, "high", 1)]
+    points = spark.createDataFrame(rows, "Coordx double, Coordy double, legend string, rank int")
+    tiles = tile_pyramid(points).collect()
+    want = {}
+    for x, y, legend, rank in rows[:4]:
+        p = math.radians(y)
+        for z in range(14):
+            tile = (z, math.floor(2**z * (x + 180) / 360), math.floor(2**z * (1 - math.log(math.tan(p) + 1 / math.cos(p)) / math.pi) / 2))
+            want.setdefault(tile, []).append((x, y, legend, rank))
+    assert {(t.zoom, t.tile_x, t.tile_y): t.n_locations for t in tiles} == {k: len(v) for k, v in want.items()}
+    top = next(t for t in tiles if t.zoom == 0)
+    assert (round(top.center_lon, 9), round(top.center_lat, 9), top.main_legend) == (-74.725, 2.525, "high")

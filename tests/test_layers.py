@@ -42,7 +42,7 @@ def test_gold_keeps_target_hours_only(spark):
 
 def test_long_then_pivot_equals_fused_profile(spark):
     r = typed_readings(_rows(spark))
-    long = hourly_mean(r.where(F.col("hour_mx").isin(list(TARGET_HOURS)))).withColumn("Coordx", F.lit(None).cast("double")).withColumn("Coordy", F.lit(None).cast("double"))
+    long = hourly_mean(r).withColumn("Coordx", F.lit(None).cast("double")).withColumn("Coordy", F.lit(None).cast("double"))
     wide = pivot_hours(long).drop("Coordx", "Coordy")
     fused = hour_profile(r)
     assert sorted(map(tuple, wide.collect())) == sorted(map(tuple, fused.select(*wide.columns).collect()))

@@ -26,7 +26,7 @@ def test_query_matches_check_sql(spark, data_root, fn, sql):
     assert_same_rows(fn(spark, f"{data_root}/sf0.001"), f"{data_root}/sf0.001", sql)
 
 
-CORE = ["bronze_job", "gold_profile", "hourly_mean", "resent_files", "consolidate_locations", "nearest_profile_neighbors"]
+CORE = ["bronze_job", "gold_profile", "hourly_mean", "resent_files", "consolidate_locations", "nearest_profile_neighbors", "reading_quarantine_job", "profile_backtest"]
 
 
 @pytest.mark.parametrize("fn,sql", [p for p in _pairs() if p.id in CORE])

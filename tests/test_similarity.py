@@ -1,7 +1,9 @@
 import math
 import random
 
-from rushhour.operators.similarity import correlated_pairs, nearest_neighbors
+from pyspark.sql import functions as F
+
+from rushhour.operators.similarity import correlated_pairs, nearest_neighbors, pivot_index
 
 
 def _points(n, dims, seed):
@@ -57,3 +59,27 @@ def test_correlated_pairs_equal_brute_force(spark):
         if a < b and max(xa) > min(xa) and max(xb) > min(xb) and _pearson(xa, xb) >= 0.98
     )
     assert got == want and len(want) > 0
+
+
+def test_crowd_of_equal_profiles(spark):
+    pts = [(i, [1.0, 2.0]) for i in range(40)] + [(100, [1.0, 2.5]), (101, [9.0, 9.0])]
+    df = spark.createDataFrame(pts, "id int, vec array<double>")
+    got = {}
+    for r in nearest_neighbors(df, 2, k=3).orderBy("id", "rank").collect():
+        got.setdefault(r.id, []).append(r.neighbor_id)
+    assert got[0] == [1, 2, 3] and got[2] == [0, 1, 3] and got[39] == got[100] == [0, 1, 2]
+    assert got[101] == [100, 0, 1]
+    assert nearest_neighbors(df.limit(0), 2).count() == 0
+
+
+def test_compared_share_falls_as_points_grow(spark):
+    def share(n):
+        rng = random.Random(3)
+        centres = [[rng.gauss(0, 3) for _ in range(9)] for _ in range(40)]
+        pts = [(i, [c + rng.gauss(0, 0.3) for c in rng.choice(centres)], 1) for i in range(n)]
+        index = pivot_index(spark.createDataFrame(pts, "id int, vec array<double>, weight int"))
+        asked = index.points.withColumn("within", F.lit(0.5)).select(index.groups_within("vec", "within").alias("home"))
+        return asked.join(index.points.select("home"), "home").count() / n**2
+
+    small, large = share(100), share(3000)
+    assert large < small / 2 and large < 0.1
