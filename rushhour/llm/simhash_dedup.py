@@ -186,6 +186,10 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` with the smallest ``doc_id`` of each near-duplicate group only."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """``docs`` with the smallest ``doc_id`` of each near-duplicate group only.
+
+    Rows without a ``doc_id`` stay, as none of them can be told to be the first, and so do rows that
+    repeat the ``doc_id`` of a document that stays.
+    """
+    first = near_duplicate_groups(docs).where("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("first_id"))
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")

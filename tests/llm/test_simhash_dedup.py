@@ -64,7 +64,7 @@ def test_odd_rows(spark):
     got = near_duplicate_groups(docs).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in got) == [(0, 0), (2, 2), (5, 2), (7, 7), (9, 7), (9, 7)]
     kept = keep_one_of_each_group(spark, docs, "")
-    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {2, 7}
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {2, 7, None}
     assert keep_one_of_each_group(spark, docs.limit(0), "").count() == 0
 
 
