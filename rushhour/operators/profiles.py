@@ -93,8 +93,8 @@ def pivot_hours(long: DataFrame, hours: Sequence[int] = TARGET_HOURS, keys: Sequ
     return rename_hour_columns(wide, hours)
 
 
-def backtest(readings: DataFrame) -> DataFrame:
-    """How well earlier months predict each month's readings at an hour.
+def backtest(readings: DataFrame, hours: Sequence[int] = TARGET_HOURS) -> DataFrame:
+    """How well earlier months predict each month's readings at each of ``hours``.
 
     ``readings`` has ``id``, ``hour_mx``, ``month`` and ``traffic_value``, none NULL. A reading is
     predicted by the mean of its location at that hour in all earlier months; ``common_mae`` is the
@@ -103,8 +103,10 @@ def backtest(readings: DataFrame) -> DataFrame:
     so a hot location shrinks before the joins.
     """
     spark = readings.sparkSession
-    values = readings.groupBy("id", "hour_mx", "month", "traffic_value").agg(F.count(F.lit(1)).alias("n"))
-    values = materialize(spark, values, "backtest_values")
+    # The hours are chosen by counting, as a plain filter would derive the hour once more for every line.
+    chosen = F.count_if(F.col("hour_mx").isin(list(hours)))
+    values = readings.groupBy("id", "hour_mx", "month", "traffic_value").agg(chosen.alias("n"))
+    values = materialize(spark, values.where(F.col("n") > 0), "backtest_values")
 
     def predictions(keys: list[str], name: str) -> DataFrame:
         months = values.groupBy(*keys, "month").agg(F.sum(F.col("traffic_value") * F.col("n")).alias("total"), F.sum("n").alias("n"))

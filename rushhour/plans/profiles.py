@@ -307,7 +307,7 @@ def profile_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Shows whether a profile per location is worth having: it should err less than one curve for all.
     """
-    usable = filter_hours(_readings(spark, tables_dir)).where(F.col("id").isNotNull() & F.col("traffic_value").isNotNull())
+    usable = _readings(spark, tables_dir).where(F.col("id").isNotNull() & F.col("traffic_value").isNotNull())
     return backtest(usable.select("id", "hour_mx", F.to_date(F.trunc("local_ts", "month")).alias("month"), "traffic_value"))
 
 

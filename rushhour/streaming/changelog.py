@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rushhour.sources.sinks import overwrite_table
+
 BATCH = "_batch"
 
 
@@ -38,6 +40,15 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
     return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in cols])
 
 
+def publish_latest(spark: SparkSession, path: str, keys: Sequence[str], out: str) -> DataFrame:
+    """Store the current table at ``out``, one row per key, for readers that know nothing of batches.
+
+    Run it after a scheduled run of the stream; it replaces the table published before.
+    """
+    overwrite_table(read_latest(spark, path, keys), out)
+    return spark.read.parquet(out)
+
+
 def read_all(spark: SparkSession, path: str) -> DataFrame:
     """Every row ever written, without the batch column (for append-only outputs)."""
     return spark.read.parquet(path).drop(BATCH)

@@ -2,7 +2,7 @@ import os
 import time
 
 from rushhour.streaming import jobs
-from rushhour.streaming.changelog import read_all, read_latest
+from rushhour.streaming.changelog import publish_latest, read_all, read_latest, write_batch
 from rushhour.streaming.sources import snapshot_stream
 
 HEADER = "id,predominant_color,exponential_color_weighting,linear_color_weighting,diffuse_logic_traffic\n"
@@ -54,3 +54,11 @@ def test_late_file_alerts_once(spark, scratch):
     for _ in range(2):
         jobs.start_late_file_alerts(snapshot_stream(spark, landing), out, ck).awaitTermination()
     assert read_all(spark, out).count() == 1
+
+
+def test_published_table_has_the_latest_row_per_key(spark, scratch):
+    for batch, rows in enumerate([[(1, 0.1), (None, 0.2)], [(1, 0.3), (2, 0.4)]]):
+        write_batch(spark.createDataFrame(rows, "id int, mean double"), batch, f"{scratch}/log")
+        table = publish_latest(spark, f"{scratch}/log", ["id"], f"{scratch}/current")
+    assert table.columns == ["id", "mean"]
+    assert {tuple(r) for r in table.collect()} == {(1, 0.3), (2, 0.4), (None, 0.2)}
