@@ -99,11 +99,23 @@ def _runs_of(pieces: list[tuple[int, int, np.ndarray]], window: int, anchor: int
     })
 
 
+def _as_before(runs: pd.DataFrame, columns: list[str]) -> np.ndarray:
+    """True for each row that equals the one before it in ``columns``."""
+    same = np.ones(len(runs), bool)
+    same[:1] = False
+    for values in (runs[c].to_numpy() for c in columns):
+        same[1:] &= values[1:] == values[:-1]
+    return same
+
+
 def _in_order(runs: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
-    """``runs`` by class and position, and True for each that has an equal run before it."""
-    runs = runs.iloc[np.lexsort((runs["start"], runs["doc"], runs["class"], runs["anchor"]))].reset_index(drop=True)
-    keys = runs[["anchor", "class"]].to_numpy()
-    return runs, np.r_[np.zeros(min(1, len(runs)), bool), (keys[1:] == keys[:-1]).all(axis=1)]
+    """``runs`` by class and position, and True for each that has an equal run before it.
+
+    Rows that repeat id and text give the same run at the same position, which is kept once.
+    """
+    runs = runs.iloc[np.lexsort((runs["start"], runs["doc"], runs["class"], runs["anchor"]))]
+    runs = runs[~_as_before(runs, ["anchor", "class", "doc", "start"])].reset_index(drop=True)
+    return runs, _as_before(runs, ["anchor", "class"])
 
 
 def _joined(covered: pd.DataFrame) -> pd.DataFrame:

@@ -69,3 +69,14 @@ def test_odd_rows(spark):
     assert got == {1: ("é" + text, 151), 3: ("q" + accents, 81), 4: (None, None), 5: ("", 0), 8: ("other", 5)}
     assert remove_repeated_text(spark, docs.limit(0), "").count() == 0
     assert remove_repeated_text(spark, docs.drop("n_chars"), "").count() == 5
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_rows_given_twice_keep_their_text(spark, tmp_path, parts):
+    draw = random.Random(4)
+    twice, unnamed = (" ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(2))
+    rows = [(1, twice), (1, twice), (None, unnamed), (None, unnamed), (2, twice)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(parts).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(r["text"] for r in remove_repeated_text(spark, docs, "").collect()) == sorted([twice, twice, unnamed, unnamed])
+    assert sorted(r["n_removed"] for r in repeated_passage_digest(spark, str(tmp_path)).collect()) == [0, 0, 0, 0, 60]
