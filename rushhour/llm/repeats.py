@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 
 CHUNK_TOKENS = 1 << 18
 PIECE_TOKENS = 1 << 22
-LAST_ID = (1 << 63) - 1
-START_BITS = 47
+# A start holds the position in the text in its low bits, above them part of the text's hash, and on
+# top whether the row has no id; such a row has a hash of its text for a document number.
+START_BITS, TAG_BITS = 32, 30
+NO_ID = 1 << START_BITS + TAG_BITS
 
 # The low bits of a mark hold a place in a chunk, the others those of an anchor's hash.
 _PLACE = np.uint64((1 << 24) - 1)
@@ -113,7 +115,7 @@ def _in_order(runs: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
 
     Rows that repeat id and text give the same run at the same position, which is kept once.
     """
-    runs = runs.iloc[np.lexsort((runs["start"], runs["doc"], runs["class"], runs["anchor"]))]
+    runs = runs.iloc[np.lexsort((runs["start"], runs["doc"], runs["start"] >= NO_ID, runs["class"], runs["anchor"]))]
     runs = runs[~_as_before(runs, ["anchor", "class", "doc", "start"])].reset_index(drop=True)
     return runs, _as_before(runs, ["anchor", "class"])
 
@@ -177,11 +179,13 @@ def repeated_windows(docs: DataFrame, tokenize: Tokenizer, window: int, anchor:
     ``repeats`` is an array of ``(start, windows)``: so many consecutive windows from ``start`` on,
     in any order, or null. ``tokenize`` gives a text's tokens as 64-bit hashes, and ``anchor`` is at
     most a third of ``window``. Rows that repeat both
-    id and text count as one document; rows that repeat only the id come in the order of a text hash.
+    id and text count as one document; rows that repeat only the id, or have none, come in the order of a text hash.
     """
-    tag = F.shiftleft(F.xxhash64("text").bitwiseAND(0x7FFF), START_BITS)
+    part = F.shiftleft(F.xxhash64("text").bitwiseAND((1 << TAG_BITS) - 1), START_BITS)
+    tag = part + F.when(F.col("doc_id").isNull(), F.lit(NO_ID)).otherwise(F.lit(0))
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit(1), "text"))
     row = F.struct(*[c for c in docs.columns if c != "text"])
-    texts = docs.select(row.alias("row"), "text", F.coalesce("doc_id", F.lit(LAST_ID)).cast("long").alias("doc"), tag.alias("tag"))
+    texts = docs.select(row.alias("row"), "text", doc.alias("doc"), tag.alias("tag"))
 
     def scan_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (r for b in batches for r in zip(b["doc"], b["tag"], b["text"]))

@@ -80,3 +80,14 @@ def test_rows_given_twice_keep_their_text(spark, tmp_path, parts):
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(r["text"] for r in remove_repeated_text(spark, docs, "").collect()) == sorted([twice, twice, unnamed, unnamed])
     assert sorted(r["n_removed"] for r in repeated_passage_digest(spark, str(tmp_path)).collect()) == [0, 0, 0, 0, 60]
+
+
+def test_many_rows_without_id_stay_apart(spark):
+    draw = random.Random(6)
+    shared = "".join(draw.choices("abcdefgh", k=150))
+    own = ["".join(draw.choices("ijklmnop", k=draw.randint(20, 400))) for _ in range(3000)]
+    docs = spark.createDataFrame([(1, shared, -1)] + [(None, shared + text, i) for i, text in enumerate(own)], "doc_id long, text string, n int")
+    got = {r["n"]: r["text"] for r in remove_repeated_text(spark, docs, "").collect()}
+    assert got.pop(-1) == shared and len(got) == 3000
+    # A few first letters repeat together with the end of the shared text.
+    assert all(own[n].endswith(text) and len(own[n]) - len(text) < 16 for n, text in got.items())
