@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SKIPPED_TAGS = frozenset(
-    "nav footer aside form script style noscript template head menu dialog button select textarea iframe object svg canvas".split()
+    "nav footer aside form script style noscript template head title menu dialog button select textarea iframe object svg canvas".split()
 )
 SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 INLINE_TAGS = frozenset(
@@ -24,22 +24,35 @@ INLINE_TAGS = frozenset(
     " strike strong sub sup time tt u var wbr".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Parts of class names and ids that mark what surrounds an article.
-SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|subscri\w+|signup|login"
-    r"|nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|sidebar|aside|widget\w*|related|recommend\w*|share|sharing|social"
-    r"|comments?|disqus|repl(?:y|ies)|respond|pagination|pager|toolbar|search)(?:[\s_-]|$)",
-    re.IGNORECASE,
+HEAD_TAGS = frozenset("title base link meta script style noscript template".split())
+# Class names and ids that mark what surrounds an article. A name counts as a whole, with words of
+# place or form around it: "site-footer" and "newsletter-box", but not "has-sidebar".
+_PLACES = r"(?:(?:site|page|global|main|top|bottom|left|right|primary|secondary|mobile|desktop|post|entry|article)[_-]+)*"
+_FORM = (
+    r"[_-]+(?:[^\s_-]*box|block|bar|area|section|wrap|wrapper|container|inner|content|list|links?|items?|buttons?|icons?|form|panel|posts?"
+    r"|articles?|stories|text|title|top|bottom|left|right|primary|secondary|main|media|slot|unit|\d+)"
 )
+_NAMES = (
+    r"(?:ads?|advert[^\s_-]*|sponsor[^\s_-]*|promo[^\s_-]*|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|subscri[^\s_-]+|signup|login"
+    r"|nav[^\s_-]*|menu[^\s_-]*|breadcrumbs?|footer|sidebar|aside|widget[^\s_-]*|related|recommend[^\s_-]*|share|sharing|social"
+    r"|comments?|disqus|repl(?:y|ies)|respond|pagination|pager|toolbar|search)"
+)
+SKIPPED_NAMES = re.compile(rf"(?<!\S){_PLACES}{_NAMES}(?:[_-]+{_NAMES}|{_FORM})*(?!\S)", re.IGNORECASE)
+# Like the header element, these belong to the text inside an article.
+HEADER_NAMES = re.compile(rf"(?<!\S)(?:(?:site|page|global|main|top)[_-]+)*(?:header|masthead)(?:{_FORM})*(?!\S)", re.IGNORECASE)
 
 
 class _Blocks(HTMLParser):
-    """Collects text blocks; ``main`` holds those inside an article, ``other`` those outside."""
+    """Collects text blocks; ``main`` holds those inside an article, ``other`` those outside.
+
+    ``boxed`` holds those of articles inside an element that is skipped for its name only.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, skipped, inside an article
+        self.open: list[tuple[str, str, list[str]]] = []  # tag, why it is skipped, where its blocks go
         self.main: list[str] = []
+        self.boxed: list[str] = []
         self.other: list[str] = []
         self.text: list[str] = []
 
@@ -47,9 +60,17 @@ class _Blocks(HTMLParser):
         block = " ".join("".join(self.text).split())
         self.text = []
         if block:
-            (self.main if self.open and self.open[-1][2] else self.other).append(block)
+            (self.open[-1][2] if self.open else self.other).append(block)
+
+    def end_head(self, tag: str) -> None:
+        """The head ends where the body begins, with or without an end tag."""
+        tags = [t for t, _, _ in self.open]
+        if "head" in tags and (tag == "body" or tags[-1] == "head" and tag not in HEAD_TAGS):
+            del self.open[tags.index("head") :]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or self.open and self.open[-1][0] == "head":
+            self.end_head(tag)
         if tag in INLINE_TAGS:
             if tag in ("br", "img", "wbr"):
                 self.text.append(" " if tag == "br" else "")
@@ -58,15 +79,23 @@ class _Blocks(HTMLParser):
             self.end_block()
         if tag in VOID_TAGS:
             return
-        _, skipped, inside = self.open[-1] if self.open else ("", False, False)
+        _, skipped, place = self.open[-1] if self.open else ("", "", self.other)
+        holds_text = tag in ("article", "main")
+        named = dict(attrs)
+        names = f"{named.get('class') or ''} {named.get('id') or ''}"
+        if skipped == "name" and holds_text and place is self.other:
+            skipped, place = "", self.boxed
         if not skipped:
-            named = dict(attrs)
-            names = f"{named.get('class') or ''} {named.get('id') or ''}"
-            skipped = tag in SKIPPED_TAGS or (tag == "header" and not inside) or named.get("role") in SKIPPED_ROLES
-            skipped = skipped or "hidden" in named or (tag not in ("html", "body", "article", "main") and bool(SKIPPED_NAMES.search(names)))
-            skipped = skipped or (tag == "article" and bool(re.search("comment|repl(y|ies)", names, re.IGNORECASE)))
-            inside = inside or tag in ("article", "main")
-        self.open.append((tag, skipped, inside))
+            inside = place is not self.other
+            if tag in SKIPPED_TAGS or (tag == "header" and not inside) or named.get("role") in SKIPPED_ROLES or "hidden" in named:
+                skipped = "markup"
+            elif tag == "article" and re.search("comment|repl(y|ies)", names, re.IGNORECASE):
+                skipped = "markup"
+            elif tag not in ("html", "body", "article", "main") and (SKIPPED_NAMES.search(names) or not inside and HEADER_NAMES.search(names)):
+                skipped = "name"
+            if holds_text and not inside:
+                place = self.main
+        self.open.append((tag, skipped, place))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)  # a slash closes void elements only
@@ -82,17 +111,22 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.end_head("")
         if not (self.open and self.open[-1][1]):
             self.text.append(data)
 
 
 def page_blocks(html: str | None) -> tuple[list[str], list[str]]:
-    """Text blocks of a page inside its article and outside, both in page order; white space is single."""
+    """Text blocks of a page inside its article and outside, both in page order; white space is single.
+
+    An article in a box such as a sidebar counts only if the page has no other.
+    """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return parser.main, parser.other
+    return parser.main or parser.boxed, parser.other
 
 
 def _parse(pages: pd.Series) -> pd.DataFrame:

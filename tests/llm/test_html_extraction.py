@@ -13,6 +13,19 @@ def test_article_blocks():
     assert page_blocks(None) == page_blocks("") == ([], [])
 
 
+def test_articles_inside_named_boxes_stay():
+    article = '<article><div class="post-header"><h1>A</h1></div><p>one</p><div class="site-footer">x</div></article>'
+    for name in ("has-sidebar", "no-sidebar", "sidebar"):
+        assert page_blocks(f'<body><div class="{name}">{article}</div></body>')[0] == ["A", "one"]
+    teaser = '<div class="related-posts"><article><p>teaser</p></article></div>'
+    assert page_blocks(f"<body>{teaser}{article}{teaser}</body>")[0] == ["A", "one"]
+
+
+def test_head_without_end_tag():
+    assert page_blocks("<html><head><title>T</title><meta charset=utf-8>\n<body><main><p>one</main>") == (["one"], [])
+    assert page_blocks("<head><title>T</title><p>one") == page_blocks("<title>T</title><p>one") == page_blocks("<head><title>T</title>one") == ([], ["one"])
+
+
 def test_pages(spark):
     plain = "<html><body><div>Welcome to the site</div><p>{}</p></body></html>"
     rows = [(1, "http://a.org/1", PAGE, 1), (2, "http://b.org/1", plain.format("one"), 2), (3, "http://b.org/2", plain.format("two"), 3),
