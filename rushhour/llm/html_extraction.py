@@ -2,8 +2,8 @@
 
 Markup decides where it can: an ``article`` or ``main`` element holds the text, and menus, forms,
 notices, adverts and comments are left out by tag, role or class name. On a page without such an
-element the blocks that also stand on another page of the same host are boilerplate, and the rest
-is the text.
+element the blocks that also stand on an otherwise different page of the same host are boilerplate,
+and the rest is the text.
 """
 
 from __future__ import annotations
@@ -133,6 +133,24 @@ def _parse(pages: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([page_blocks(html) for html in pages], columns=["main", "other"])
 
 
+def _boilerplate(plain: DataFrame) -> DataFrame:
+    """``(view, repeated)``: hashes of the blocks of each view that stand on otherwise different ones.
+
+    Views differ if their most telling block does, the one in question aside: a long one that few
+    views hold. So a print view or a second crawl of an article does not make its text boilerplate.
+    """
+    blocks = plain.select("host", "view", F.explode("blocks").alias("block")).select("host", "view", F.xxhash64("block").alias("code"), F.length("block").alias("size"))
+    blocks = blocks.groupBy("host", "view", "code").agg(F.max("size").alias("size"))
+    spread = blocks.groupBy("host", "code").agg(F.count("*").alias("views")).where("views > 1")
+    telling = F.struct((F.col("size") / F.coalesce("views", F.lit(1))).alias("weight"), "code", F.col("views").isNotNull().alias("shared"))
+    ranked = blocks.join(spread, ["host", "code"], "left").groupBy("host", "view").agg(F.sort_array(F.collect_list(telling), False).alias("ranked"))
+    shared = ranked.select("host", "view", F.slice("ranked", 1, 2)["code"].alias("top"), F.explode(F.filter("ranked", lambda b: b["shared"])["code"]).alias("code"))
+    other = F.when(F.get("top", F.lit(0)) == F.col("code"), F.get("top", F.lit(1))).otherwise(F.get("top", F.lit(0)))
+    shared = shared.select("host", "view", "code", other.alias("other"))
+    repeated = shared.groupBy("host", "code").agg(F.min("other").alias("a"), F.max("other").alias("b")).where("a != b").select("host", "code")
+    return shared.join(repeated, ["host", "code"]).groupBy("view").agg(F.collect_set("code").alias("repeated"))
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` for each row of ``pages`` (``page_id``, ``url``, ``html``).
 
@@ -145,13 +163,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     clear = rows.where(marked).select("page_id", "url", F.array_join(parse("html")["main"], "\n").alias("text"))
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/:?#]+)", 1)), F.lit(""))
-    page = F.xxhash64("page_id", "url", "html")
-    plain = rows.where(~marked).select("page_id", "url", host.alias("host"), page.alias("page"), parse("html")["other"].alias("blocks"))
-    blocks = plain.select("host", "page", F.explode("blocks").alias("block")).select("host", "page", F.xxhash64("block").alias("code"))
-    repeated = blocks.groupBy("host", "code").agg(F.min("page").alias("a"), F.max("page").alias("b")).where("a != b")
-    found = blocks.join(repeated, ["host", "code"]).groupBy("page").agg(F.collect_set("code").alias("repeated"))
+    plain = rows.where(~marked).select("page_id", "url", host.alias("host"), parse("html")["other"].alias("blocks"))
+    # Pages of a host with the same blocks are one view.
+    plain = plain.withColumn("view", F.xxhash64("host", F.array_sort(F.array_distinct("blocks"))))
+    rest = plain.join(_boilerplate(plain), "view", "left")
     left = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("repeated", F.xxhash64(b)), F.lit(False)))
-    rest = plain.join(found, "page", "left").select("page_id", "url", F.array_join(left, "\n").alias("text"))
+    rest = rest.select("page_id", "url", F.array_join(left, "\n").alias("text"))
     return clear.unionByName(rest)
 
 

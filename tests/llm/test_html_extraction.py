@@ -35,3 +35,12 @@ def test_pages(spark):
     want = ["A & B\nOne two three four\nFive <six> seven\nLast", "one", "two", "Welcome to the site\ntwo", "", "", "deep", "deep"]
     assert got == list(zip([1, 2, 3, 4, 5, 6, 7, 7], want))
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_an_article_under_several_addresses_keeps_its_text(spark):
+    menu, text = "<div>All the news</div>", "<p>The first paragraph of a story.</p><p>And the second one, a little longer.</p>"
+    pages = [menu + text, menu + text, text, menu + text + "<div>7 views</div>", menu + "<p>Another story altogether.</p>", menu + "<p>The last story of today.</p>"]
+    rows = [(i, f"http://a.org/{i}", f"<body>{html}</body>") for i, html in enumerate(pages)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    story = "The first paragraph of a story.\nAnd the second one, a little longer."
+    assert got == {0: story, 1: story, 2: story, 3: story + "\n7 views", 4: "Another story altogether.", 5: "The last story of today."}
