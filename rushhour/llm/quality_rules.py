@@ -12,21 +12,31 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 SYMBOLS = "#*$%&|<>"
-# Marks that a sentence or a quotation may end with.
-ENDS = r"[.!?…:;\"'”’»)\]。！？]\s*$"
+# Sentence marks of scripts other than Latin, Greek and Cyrillic, from Armenian to full-width forms.
+_MARKS = (
+    r"\u0589\u061B\u061D-\u061F\u06D4\u0700-\u0702\u07F9\u0837\u0839\u083D\u083E\u0964\u0965\u0DF4\u0F0D-\u0F12\u104A\u104B\u1362\u1366-\u1368"
+    r"\u166E\u1735\u1736\u17D4-\u17D6\u1803\u1809\u1944\u1945\u1AA8-\u1AAB\u1B5A\u1B5B\u1B5E\u1B5F\u1C3B\u1C3C\u1C7E\u1C7F\u203C\u203D\u2047-\u2049"
+    r"\u3002\uA4FF\uA60E\uA60F\uA6F3\uA6F7\uA876\uA877\uA8CE\uA8CF\uA92F\uA9C8\uA9C9\uAA5D-\uAA5F\uAAF0\uAAF1\uABEB\uFF01\uFF0E\uFF1A\uFF1B\uFF1F\uFF61"
+)
+# Marks that a sentence or a quotation may end with. Thai and Lao sentences end without one.
+ENDS = rf"[.!?…:;\"'”’»)\]」』】》〉）{_MARKS}\p{{IsThai}}\p{{IsLao}}]\s*$"
 # Separators of menus and symbols strewn among words.
 NOISE = r"[#*$%&|<>»›•·]|[!?]{2,}"
 # Phrases of page furniture.
 BOILERPLATE = (
-    r"(?i)all rights reserved|privacy policy|cookie policy|terms of (use|service)|click here|read more"
-    r"|sign (in|up)\b|log ?in\b|subscribe|enable javascript|skip to (main )?content|back to top|lorem ipsum"
+    r"(?i)\b(?:all rights reserved|privacy policy|cookie policy|terms of (use|service)|click here|read more"
+    r"|sign (in|up)\b|log ?in\b|subscribe|enable javascript|skip to (main )?content|back to top|lorem ipsum)"
 )
+# A line fails if such phrases hold more than one in so many of its words.
+BOILERPLATE_WORDS = 5
 
 
 def line_passes(line: Column) -> Column:
-    """True if a line ends like a sentence, is no menu or symbol noise, and holds no boilerplate."""
+    """True if a line ends like a sentence, is no menu or symbol noise, and is not largely boilerplate."""
     noisy = F.regexp_count(line, F.lit(NOISE)) * 4 > F.regexp_count(line, F.lit(WORD))
-    return line.rlike(ENDS) & ~noisy & ~line.rlike(BOILERPLATE)
+    phrases = F.array_join(F.regexp_extract_all(line, F.lit(BOILERPLATE), F.lit(0)), " ")
+    furniture = F.regexp_count(phrases, F.lit(WORD)) * BOILERPLATE_WORDS > F.regexp_count(line, F.lit(WORD))
+    return line.rlike(ENDS) & ~noisy & ~(line.rlike(BOILERPLATE) & furniture)
 
 
 def clean_lines(docs: DataFrame) -> DataFrame:

@@ -38,6 +38,15 @@ def test_failing_lines_go(spark):
     assert clean_lines(docs.limit(0)).count() == 0
 
 
+def test_prose_of_any_script_stays(spark):
+    texts = [
+        "Readers who want to know more can subscribe to the journal, which appears four times a year and costs little.",
+        "They put the catalog in order.", "She changed the design in time.", "यह एक वाक्य है।", "یہ ایک جملہ ہے۔", "هل هذا سؤال؟", "นี่คือประโยค",
+    ]
+    docs = spark.createDataFrame([(t,) for t in [*texts, "Subscribe or log in.", "no end"]], "text string")
+    assert {r["row"]["text"] for r in clean_lines(docs).collect() if r["cleaned"]} == set(texts)
+
+
 def test_good_documents_stay(spark, data_root):
     d = f"{data_root}/sf0.01"
     rows = quality_digest(spark, d).join(spark.read.parquet(f"{d}/labels.parquet"), "doc_id").where("not base_failed")
