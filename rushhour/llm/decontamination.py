@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rushhour.llm.text_columns import hashed_windows, windows
+from rushhour.llm.text_columns import document_key, hashed_windows, windows
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -67,6 +67,7 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without those that hold a benchmark item, whether they have an id or not."""
+    keyed = docs.select(document_key().alias("doc_id"), "text")
+    leaks = find_leaks(keyed, spark.read.parquet(f"{tables_dir}/benchmark.parquet")).select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(leaks, document_key() == leaks["leaked"], "left_anti")

@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rushhour.llm.components import connected_components
+from rushhour.llm.text_columns import document_key
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 BUCKET_ROWS = 50_000
 FANOUT = 8
 PAIRS_AT_ONCE = 1 << 18
+_KEY = "document key"
 
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 _OFFSETS = np.arange(8, dtype=np.int64) * 256
@@ -162,6 +164,15 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE, bucket_ro
     return buckets.repartition("mask", "bits").mapInPandas(lambda rows: _bucket_links(rows, distance), "a long, b long")
 
 
+def _first_of_groups(prints: DataFrame, order: Column, distance: int, bucket_rows: int) -> DataFrame:
+    """``(print, first)``: the smallest ``order`` in the group of each fingerprint."""
+    nodes = prints.groupBy("print").agg(F.min(order).alias("first")).checkpoint()
+    roots = connected_components(fingerprint_links(nodes, distance, bucket_rows))
+    labelled = nodes.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    smallest = labelled.groupBy("root").agg(F.min("first").alias("first"))
+    return labelled.drop("first").join(smallest, "root").select("print", "first")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE, bucket_rows: int = BUCKET_ROWS
 ) -> DataFrame:
@@ -171,11 +182,7 @@ def near_duplicate_groups(
     differing bits. Null and wordless texts have fingerprint 0 and link like any other.
     """
     prints = docs.select("doc_id", simhash_column("text", shingle_words).alias("print")).checkpoint()
-    nodes = prints.groupBy("print").agg(F.min("doc_id").alias("first")).checkpoint()
-    roots = connected_components(fingerprint_links(nodes, distance, bucket_rows))
-    labelled = nodes.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
-    smallest = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
-    members = labelled.join(smallest, "root").select("print", "component_id")
+    members = _first_of_groups(prints, F.col("doc_id"), distance, bucket_rows).withColumnRenamed("first", "component_id")
     return prints.join(members, "print").select("doc_id", "print", "component_id")
 
 
@@ -186,10 +193,23 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` with the smallest ``doc_id`` of each near-duplicate group only.
+    """``docs`` with one row of each near-duplicate group: the smallest ``doc_id``, null last.
 
-    Rows without a ``doc_id`` stay, as none of them can be told to be the first, and so do rows that
-    repeat the ``doc_id`` of a document that stays.
+    Of rows that repeat both id and text one stays.
     """
-    first = near_duplicate_groups(docs).where("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
+    prints = docs.select("doc_id", document_key().alias("key"), simhash_column("text").alias("print")).checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    first = _first_of_groups(prints, order, MAX_DISTANCE, BUCKET_ROWS).select("first.key").distinct()
+    copies = prints.groupBy("key").count().where("count > 1").select("key", F.lit(True).alias("repeated"))
+    first = first.join(copies, "key", "left").checkpoint()
+    rows = docs.withColumn(_KEY, document_key())
+
+    def chosen(keys: DataFrame) -> DataFrame:
+        return rows.join(keys, rows[_KEY] == keys["key"], "left_semi")
+
+    kept = chosen(first.where("repeated is null"))
+    repeated = first.where("repeated")
+    # Only texts that were given more than once are shuffled.
+    if not repeated.isEmpty():
+        kept = kept.unionByName(chosen(repeated).dropDuplicates([_KEY]))
+    return kept.drop(_KEY)

@@ -16,6 +16,11 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def document_key() -> Column:
+    """64-bit key of a document by ``doc_id`` and ``text``; never null, and equal for copies of a row."""
+    return F.xxhash64("doc_id", "text")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

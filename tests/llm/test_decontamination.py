@@ -37,5 +37,5 @@ def test_odd_rows(spark, tmp_path):
     rows = [(1, f"x {item} y", 1), (1, f"x {item} y", 2), (2, None, 3), (3, "", 4), (4, item[:10], 5), (None, item, 6), (5, "z " * 30000, 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, item_id int")
     kept = drop_contaminated(spark, docs, str(tmp_path))
-    assert kept.columns == docs.columns and {r["item_id"] for r in kept.collect()} == {3, 4, 5, 6, 7}
+    assert kept.columns == docs.columns and {r["item_id"] for r in kept.collect()} == {3, 4, 5, 7}
     assert drop_contaminated(spark, docs.limit(0), str(tmp_path)).count() == 0

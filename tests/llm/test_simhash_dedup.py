@@ -68,6 +68,13 @@ def test_odd_rows(spark):
     assert keep_one_of_each_group(spark, docs.limit(0), "").count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    texts = ["one two three four", "five six seven eight", "nine ten eleven twelve"]
+    rows = [(None, texts[0])] * 5 + [(4, texts[1])] * 3 + [(None, texts[1]), (6, texts[1]), (None, texts[2]), (8, texts[2]), (9, "alone here")]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(4), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, texts[0]), (4, texts[1]), (8, texts[2]), (9, "alone here")], key=str)
+
+
 def test_long_chain_of_links(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 99), (3, 3)], "a long, b long")
     assert {r["node"]: r["root"] for r in connected_components(links).collect()} == {i: 0 for i in range(61)} | {99: 99, 100: 99}
