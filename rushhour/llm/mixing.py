@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rushhour.llm.text_columns import WORD, word_count
+from rushhour.llm.text_columns import word_count
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -61,18 +61,19 @@ def plan_mix(
     max_repeats: int = MAX_REPEATS,
     shard_bits: int = SHARD_BITS,
     block_bits: int = BLOCK_BITS,
+    document: str = "doc_id",
 ) -> DataFrame:
     """What the mix draws from each row of ``sized`` (``doc_id``, ``source``, ``size``, any others).
 
     Returns the input columns with ``mix``, a struct of ``source_size``, ``target`` and ``draws``:
     an array of ``(shard, place, words)``, one entry for each time the document is drawn, ``words``
     below ``size`` where the quota ends inside it. A source's drawn words equal its target to the
-    word; rows that repeat a ``doc_id`` share its place and may miss it by a word each. A null
+    word; rows that repeat a ``document`` share its place and may miss it by a word each. A null
     ``size`` counts as 0, and empty documents are never drawn. Only sizes and blocks are
     aggregated, and the documents themselves are not shuffled beyond the joins with those tables.
     """
     size = F.coalesce(F.col("size"), F.lit(0))
-    key = F.shiftrightunsigned(F.xxhash64(F.lit(SEED), F.col("doc_id")), 1)
+    key = F.shiftrightunsigned(F.xxhash64(F.lit(SEED), F.col(document)), 1)
     block = F.shiftright(key, 63 - block_bits).cast("int")
     slim = sized.select("source", block.alias("block"), key.alias("key"), size.alias("size"))
     blocks = slim.groupBy("source", "block").agg(F.sum("size").alias("words")).checkpoint()
@@ -119,27 +120,27 @@ def plan_mix(
     return rows.select("row.*", F.struct("total.source_size", "total.target", draws.alias("draws")).alias("mix"))
 
 
+def _document() -> Column:
+    """What tells documents apart: the id, or a hash of the text where there is none."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("document")
+
+
 def mix_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the mix of all documents takes."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    sized = docs.select("doc_id", "source", word_count("text").alias("size")).checkpoint()
+    sized = docs.select("doc_id", _document(), "source", word_count("text").alias("size")).checkpoint()
     taken = F.aggregate("mix.draws", F.lit(0).cast("long"), lambda total, d: total + d["words"])
-    return plan_mix(sized).select("doc_id", "size", "mix.source_size", "mix.target", taken.alias("taken"))
+    return plan_mix(sized, document="document").select("doc_id", "size", "mix.source_size", "mix.target", taken.alias("taken"))
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mix itself: ``docs`` with one row for each draw, ``shard`` and random ``place`` in it.
 
-    A text that the quota cuts keeps its first words. Rows of a shard lie together, in the order
-    of ``place``.
+    Texts stay whole: the document in which a quota ends is written if that comes nearer to the
+    target than leaving it out. Rows of a shard lie together, in the order of ``place``.
     """
     names = docs.columns
-    wide = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct(*names).alias("doc"))
-    drawn = plan_mix(wide).select("doc", "size", F.explode("mix.draws").alias("draw"))
-    text = F.when(
-        F.col("draw.words") < F.col("size"),
-        F.array_join(F.slice(F.regexp_extract_all("doc.text", F.lit(f"({WORD})")), F.lit(1), F.col("draw.words").cast("int")), " "),
-    ).otherwise(F.col("doc.text"))
-    columns = {"text": text, "n_chars": F.length(text).cast("long")}
-    kept = [columns.get(n, F.col("doc")[n]).alias(n) for n in names]
+    wide = docs.select(_document(), "source", word_count("text").alias("size"), F.struct(*names).alias("doc"))
+    drawn = plan_mix(wide, document="document").select("doc", "size", F.explode("mix.draws").alias("draw")).where("2 * draw.words >= size")
+    kept = [F.col("doc")[n].alias(n) for n in names]
     return drawn.select(*kept, "draw.shard", "draw.place").repartition("shard").sortWithinPartitions("shard", "place")

@@ -51,3 +51,11 @@ def test_odd_rows(spark):
     assert got.columns == [*docs.columns, "shard", "place"]
     assert {r["size"] for r in got.collect()} == {1, 2, 4}
     assert mix_documents(spark, docs.limit(0), "").count() == 0
+
+
+def test_texts_stay_whole_and_rows_without_id_are_drawn_one_by_one(spark):
+    rows = [(None, f"w{i}\n" + "some  words " * 20, "b") for i in range(400)] + [(i, f"v{i}\n" + "more  words " * 20, "a") for i in range(400)]
+    got = mix_documents(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()
+    assert {r["text"] for r in got} <= {text for _, text, _ in rows}
+    # Weights of 5 and 2 over 800 texts of one size.
+    assert abs(sum(r["source"] == "b" for r in got) - 800 * 2 / 7) <= 1 and abs(len(got) - 800) <= 1
