@@ -8,12 +8,16 @@ operator works on either.
 
 from __future__ import annotations
 
+import fnmatch
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rushhour.functions.stamps import file_name
+from rushhour.sources.listing import FolderListing
+
 # The five fields of a snapshot CSV line, in file order.
 SNAPSHOT_FIELDS = [
     "id",
@@ -102,19 +106,18 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """Every file under ``root`` with its landing time and size, content unread.
+    """Every file under ``root`` with its landing time and size, content unread, empty files included.
 
     Returns ``file_path`` (relative to ``root``), ``file_modified`` and
-    ``size_bytes``: the shape of the stored ``snapshot_files`` table. Only the
-    listing is read, never the bytes. Zero-byte files are not listed by the
-    binary file source.
+    ``size_bytes``: the shape of the stored ``snapshot_files`` table. ``glob``
+    is matched with the file's name. The folders are walked in tasks.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(root)
-    return df.select(
-        _strip_root(F.col("path"), root).alias("file_path"),
-        F.col("modificationTime").alias("file_modified"),
-        F.col("length").alias("size_bytes"),
-    )
+    spark.dataSource.register(FolderListing)
+    files = spark.read.format(FolderListing.name()).load(root)
+    return files.where(file_name("file_path").rlike(fnmatch.translate(glob).replace("\\Z", "\\z"))) if glob else files
+
+
+def lines_per_file(lines: DataFrame, root: str) -> DataFrame:
+    """``(file_path, n_lines)`` of a CSV scan below ``root``, for the files that hold lines."""
+    per_file = with_source_file(lines.select()).groupBy("_source_file").agg(F.count("*").alias("n_lines"))
+    return per_file.select(_strip_root(F.col("_source_file"), root).alias("file_path"), "n_lines")

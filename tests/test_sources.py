@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from rushhour.plans.jobs import landing_inventory
 from rushhour.sources import list_files, read_csv, read_parquet_tree, read_snapshot_csv
+from rushhour.sources.listing import FolderReader
 from rushhour.sources.sinks import append_table, overwrite_partitions, overwrite_table, write_partitioned
 
 HEADER = "id,predominant_color,exponential_color_weighting,linear_color_weighting,diffuse_logic_traffic\n"
@@ -50,12 +52,34 @@ def test_reordered_header_is_read_by_position_or_rejected(spark, scratch):
         read_csv(spark, root, enforce_schema=False).collect()
 
 
-def test_list_files_reads_listing_only(spark, scratch):
-    root = f"{scratch}/landing"
-    _write(f"{root}/z/a_20240101070000.csv", HEADER)
-    _write(f"{root}/z/n.txt", "x")
-    got = {r.file_path: r.size_bytes for r in list_files(spark, root).collect()}
-    assert got == {"z/a_20240101070000.csv": len(HEADER), "z/n.txt": 1}
+def test_listing_holds_every_file(spark, scratch):
+    root = f"{scratch}/tráfico 2024 + %41"
+    sizes = {"z/a_20240101070000.csv": len(HEADER), "z/n.txt": 1, "z/deep/er/empty.CSV": 0, "top.csv": 0, "_SUCCESS": 0}
+    for path, size in sizes.items():
+        _write(f"{root}/{path}", (HEADER if size > 1 else "x")[:size])
+    os.makedirs(f"{root}/no files")
+    for uri in (root, f"file:{root}", f"file://{root}/"):
+        got = list_files(spark, uri).collect()
+        assert {r.file_path: r.size_bytes for r in got} == sizes and all(r.file_modified for r in got)
+    assert {r.file_path for r in list_files(spark, root, "*.[cC][sS][vV]").collect()} == {p for p in sizes if p.lower().endswith("csv")}
+
+
+def test_folders_are_shared_out_without_loss_or_repeat(scratch):
+    paths = {f"{a}/{b}/{c}.csv" for a in "ab" for b in "cde" for c in "fg"} | {"x.csv", "a/y.csv"}
+    for path in paths:
+        _write(f"{scratch}/{path}", "")
+    for folders in (1, 2, 5, 100):
+        reader = FolderReader(scratch, folders)
+        assert sorted(path for part in reader.partitions() for path, *_ in reader.read(part)) == sorted(paths)
+
+
+def test_inventory_counts_records(spark, scratch):
+    _write(f"{scratch}/a/s_20240101070000.csv", HEADER + '1,"two\nlines",,,\n' * 3)
+    _write(f"{scratch}/a/20240101070000/s.CSV", HEADER)
+    _write(f"{scratch}/a/none.csv", "")
+    _write(f"{scratch}/a/other.txt", HEADER + "1,,,,\n")
+    got = {r.file_path: (r.stamp, r.size_bytes > 0, r.n_lines) for r in landing_inventory(spark, scratch).collect()}
+    assert got == {"a/s_20240101070000.csv": ("20240101070000", True, 3), "a/20240101070000/s.CSV": (None, True, 0), "a/none.csv": (None, False, 0)}
 
 
 def test_overwrite_keeps_rows_and_append_doubles(spark, scratch):
