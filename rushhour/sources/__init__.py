@@ -17,7 +17,7 @@ from rushhour.sources.tables import (
     work_dir,
 )
 from rushhour.sources.sinks import (
-    append_table,
+    append_run,
     overwrite_partitions,
     overwrite_table,
     write_partitioned,
@@ -27,7 +27,7 @@ __all__ = [
     "SNAPSHOT_FIELDS",
     "SNAPSHOT_SCHEMA",
     "Inputs",
-    "append_table",
+    "append_run",
     "list_files",
     "overwrite_partitions",
     "overwrite_table",

@@ -45,9 +45,13 @@ def overwrite_partitions(
     )
 
 
-def append_table(df: DataFrame, path: str, compression: str = "snappy") -> None:
-    """Unpartitioned Parquet, adding files and leaving existing ones alone."""
-    df.write.mode("append").option("compression", compression).parquet(path)
+def append_run(df: DataFrame, path: str, run: str, compression: str = "snappy") -> None:
+    """Add the rows of one run to the table at ``path`` and leave its other files alone.
+
+    ``run`` is a partition folder such as ``run_month=2024-06-01``. It holds ``_SUCCESS`` once it is
+    complete; writing a run again replaces what a stopped attempt left.
+    """
+    overwrite_table(df, f"{path}/{run}", compression)
 
 
 def overwrite_table(df: DataFrame, path: str, compression: str = "snappy") -> None:

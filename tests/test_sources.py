@@ -5,7 +5,7 @@ import pytest
 from rushhour.plans.jobs import landing_inventory
 from rushhour.sources import list_files, read_csv, read_parquet_tree, read_snapshot_csv
 from rushhour.sources.listing import FolderReader
-from rushhour.sources.sinks import append_table, overwrite_partitions, overwrite_table, write_partitioned
+from rushhour.sources.sinks import append_run, overwrite_partitions, overwrite_table, write_partitioned
 
 HEADER = "id,predominant_color,exponential_color_weighting,linear_color_weighting,diffuse_logic_traffic\n"
 
@@ -82,7 +82,7 @@ def test_inventory_counts_records(spark, scratch):
     assert got == {"a/s_20240101070000.csv": ("20240101070000", True, 3), "a/20240101070000/s.CSV": (None, True, 0), "a/none.csv": (None, False, 0)}
 
 
-def test_overwrite_keeps_rows_and_append_doubles(spark, scratch):
+def test_overwrite_and_runs_never_double_rows(spark, scratch):
     df = spark.createDataFrame([(1, 2024), (2, 2025), (3, None)], "k int, year_partition int")
     out = f"{scratch}/t"
     write_partitioned(df, out)
@@ -93,8 +93,10 @@ def test_overwrite_keeps_rows_and_append_doubles(spark, scratch):
     plain = f"{scratch}/p"
     overwrite_table(df, plain)
     overwrite_table(df, plain)
-    append_table(df, plain)
-    assert spark.read.parquet(plain).count() == 6
+    assert spark.read.parquet(plain).count() == 3
+    for run in (1, 2, 2):
+        append_run(df, f"{scratch}/runs", f"run={run}")
+    assert sorted(r.run for r in spark.read.parquet(f"{scratch}/runs").collect()) == [1, 1, 1, 2, 2, 2]
 
 
 def test_partition_overwrite_touches_one_year(spark, scratch):
