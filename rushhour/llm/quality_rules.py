@@ -19,7 +19,8 @@ _MARKS = (
     r"\u3002\uA4FF\uA60E\uA60F\uA6F3\uA6F7\uA876\uA877\uA8CE\uA8CF\uA92F\uA9C8\uA9C9\uAA5D-\uAA5F\uAAF0\uAAF1\uABEB\uFF01\uFF0E\uFF1A\uFF1B\uFF1F\uFF61"
 )
 # Marks that a sentence or a quotation may end with. Thai and Lao sentences end without one.
-ENDS = rf"[.!?…:;\"'”’»)\]」』】》〉）{_MARKS}\p{{IsThai}}\p{{IsLao}}]\s*$"
+ENDS = rf"[.!?…:;\"'”’»)\]」』】》〉）{_MARKS}\p{{IsThai}}\p{{IsLao}}]"
+WHITE_SPACE = " \t\n\x0B\f\r\x85\u2028\u2029"
 # Separators of menus and symbols strewn among words.
 NOISE = r"[#*$%&|<>»›•·]|[!?]{2,}"
 # Phrases of page furniture.
@@ -31,12 +32,17 @@ BOILERPLATE = (
 BOILERPLATE_WORDS = 5
 
 
+def ends_like_a_sentence(line: Column) -> Column:
+    """True if the last character other than white space is a mark that a sentence or a quotation may end with."""
+    return F.right(F.rtrim(line, F.lit(WHITE_SPACE)), F.lit(1)).rlike(ENDS)
+
+
 def line_passes(line: Column) -> Column:
     """True if a line ends like a sentence, is no menu or symbol noise, and is not largely boilerplate."""
     noisy = F.regexp_count(line, F.lit(NOISE)) * 4 > F.regexp_count(line, F.lit(WORD))
     phrases = F.array_join(F.regexp_extract_all(line, F.lit(BOILERPLATE), F.lit(0)), " ")
     furniture = F.regexp_count(phrases, F.lit(WORD)) * BOILERPLATE_WORDS > F.regexp_count(line, F.lit(WORD))
-    return line.rlike(ENDS) & ~noisy & ~(line.rlike(BOILERPLATE) & furniture)
+    return ends_like_a_sentence(line) & ~noisy & ~(line.rlike(BOILERPLATE) & furniture)
 
 
 def clean_lines(docs: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 import re
 from collections import Counter
 
-from rushhour.llm.quality_rules import clean_lines, quality_digest
+from pyspark.sql import functions as F
+
+from rushhour.llm.quality_rules import ENDS, clean_lines, ends_like_a_sentence, quality_digest
 
 TEXTS = [
     None, "", "   \n\t", "One two three.", "a b c d e f g h i j k l.\nHome | News | About | Login\na b c d e f g h i j k l.",
@@ -53,3 +55,10 @@ def test_good_documents_stay(spark, data_root):
     kept = {r["quality"]: r["k"] for r in rows.groupBy("quality").agg({"kept": "count_if"}).toDF("quality", "k").collect()}
     total = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
     assert kept[1] >= 0.99 * total[1] and kept[0] <= 0.1 * total[0]
+
+
+def test_sentence_ends_equal_a_search_of_the_whole_line(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    odd = spark.createDataFrame([(t,) for t in ["", " ", "a.\x0b\r", "a. b", "a.\x85", "a.\u2028", "…", "।  ", "a.\xa0", "🙂", ".🙂"]], "line string")
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).unionByName(odd)
+    assert lines.where(ends_like_a_sentence(F.col("line")) != F.col("line").rlike(ENDS + r"\s*$")).isEmpty()
