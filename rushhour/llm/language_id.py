@@ -157,6 +157,14 @@ def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` without those whose language cannot be determined (null or letterless text)."""
+    """``docs`` whose language can be determined, with a missing ``lang`` filled in.
+
+    Null and letterless texts go. If no document has a ``lang`` to learn from, every text with a letter
+    stays as it is.
+    """
     model = fit_language_model(docs.where(~held_out()))
-    return docs.where(language_column(model, "text")["lang"] != UNDETERMINED)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.select(F.struct(*docs.columns).alias("doc"), language_column(model, "text")["lang"].alias("found"))
+    columns = {c: F.col("doc")[c] for c in docs.columns} | {"lang": F.coalesce("doc.lang", "found")}
+    return found.where(F.col("found") != UNDETERMINED).select(*[value.alias(c) for c, value in columns.items()])

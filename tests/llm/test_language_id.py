@@ -37,10 +37,15 @@ def test_held_out_accuracy_on_the_tables(spark, data_root):
 
 def test_odd_rows(spark):
     rows = [(1, None, "en", 1), (2, "", None, 2), (3, "12 34 !!", "en", 3), (4, "the thing", "en", 4), (4, "the thing", "en", 5), (None, "the" * 50000, None, 6)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, __lang int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, found int")
     kept = keep_identified(spark, docs, "")
     assert kept.columns == docs.columns
-    assert sorted(r["__lang"] for r in kept.collect()) == [4, 5, 6]
+    assert sorted((r["found"], r["lang"]) for r in kept.collect()) == [(4, "en"), (5, "en"), (6, "en")]
+
+
+def test_without_labels_every_text_with_a_letter_stays(spark):
+    docs = spark.createDataFrame([(1, "some plain text", None), (2, "été", None), (3, "12 !", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert sorted(map(tuple, keep_identified(spark, docs, "").collect())) == [(1, "some plain text", None), (2, "été", None)]
 
 
 @pytest.mark.parametrize("langs", [[], ["en"]])
