@@ -9,6 +9,8 @@ has in a half is a multivariate hypergeometric draw, and the leaves are the outp
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SHARD_BITS = 6
 BLOCK_BITS = 8
+SHARD_BYTES = 64 << 20
 SEED = 17
 
 
@@ -137,10 +140,15 @@ def mix_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     """The mix itself: ``docs`` with one row for each draw, ``shard`` and random ``place`` in it.
 
     Texts stay whole: the document in which a quota ends is written if that comes nearer to the
-    target than leaving it out. Rows of a shard lie together, in the order of ``place``.
+    target than leaving it out. Rows of a shard lie together, in the order of ``place``. Shards hold about
+    :data:`SHARD_BYTES` of text each, so their number grows with the documents. Columns of ``docs`` named
+    ``shard`` or ``place`` give way to these.
     """
-    names = docs.columns
+    names = [n for n in docs.columns if n not in ("shard", "place")]
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shard_bits = max(0, math.ceil(math.log2(max(total, 1) / SHARD_BYTES)))
     wide = docs.select(_document(), "source", word_count("text").alias("size"), F.struct(*names).alias("doc"))
-    drawn = plan_mix(wide, document="document").select("doc", "size", F.explode("mix.draws").alias("draw")).where("2 * draw.words >= size")
+    plan = plan_mix(wide, shard_bits=shard_bits, block_bits=max(BLOCK_BITS, shard_bits + 4), document="document")
+    drawn = plan.select("doc", "size", F.explode("mix.draws").alias("draw")).where("2 * draw.words >= size")
     kept = [F.col("doc")[n].alias(n) for n in names]
     return drawn.select(*kept, "draw.shard", "draw.place").repartition("shard").sortWithinPartitions("shard", "place")

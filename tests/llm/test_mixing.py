@@ -1,5 +1,6 @@
 import pytest
 
+from rushhour.llm import mixing
 from rushhour.llm.mixing import mix_digest, mix_documents, plan_mix, source_targets
 
 
@@ -59,3 +60,14 @@ def test_texts_stay_whole_and_rows_without_id_are_drawn_one_by_one(spark):
     assert {r["text"] for r in got} <= {text for _, text, _ in rows}
     # Weights of 5 and 2 over 800 texts of one size.
     assert abs(sum(r["source"] == "b" for r in got) - 800 * 2 / 7) <= 1 and abs(len(got) - 800) <= 1
+
+
+def test_number_of_shards_follows_the_size(spark, monkeypatch):
+    rows = [(i, f"w{i} " + "words " * 20, "a", "x", 0) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, shard string, place int")
+    for size, shards in ((1 << 40, 1), (70_000, 4), (9_000, 32)):
+        monkeypatch.setattr(mixing, "SHARD_BYTES", size)
+        got = mix_documents(spark, docs, "")
+        assert got.columns == ["doc_id", "text", "source", "shard", "place"]
+        counts = [r["count"] for r in got.groupBy("shard").count().collect()]
+        assert len(counts) == shards and sum(counts) == 2000 and max(counts) < 3 * 2000 / shards
