@@ -1,14 +1,12 @@
 """Prepare a training corpus from raw documents in five stages.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns what it keeps. :func:`run` writes every
-stage as Parquet under the session's ``spark.checkpoint.dir`` before the next one reads it, so a
+stage as Parquet under the session's checkpoint folder before the next one reads it, so a
 lost executor never costs more than the stage at work.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rushhour.llm.decontamination import drop_contaminated
@@ -16,6 +14,7 @@ from rushhour.llm.language_id import keep_identified
 from rushhour.llm.mixing import mix_documents
 from rushhour.llm.simhash_dedup import keep_one_of_each_group
 from rushhour.llm.suffix_dedup import remove_repeated_text
+from rushhour.sources.tables import work_dir
 
 STAGES = [
     ("language identification", keep_identified),
@@ -28,7 +27,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mixed corpus made from the ``documents`` table in ``tables_dir``."""
-    folder = f"{spark.conf.get('spark.checkpoint.dir')}/corpus-{uuid.uuid4().hex}"
+    folder = work_dir(spark, "corpus")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES, 1):
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
