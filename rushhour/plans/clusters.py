@@ -20,7 +20,7 @@ from rushhour.plans.jobs import write_clusters
 from rushhour.plans.layers import gold_profile as gold_profile_op
 from rushhour.plans.profiles import GOLD_PROFILE_SQL, profile_by_year
 from rushhour.sources.sinks import overwrite_table
-from rushhour.sources.tables import Inputs, materialize, read_parquet_tree, work_dir
+from rushhour.sources.tables import Inputs, job_dir, materialize, read_parquet_tree, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -28,10 +28,14 @@ FEATURES = feature_columns()
 ZCOLS = ["z_" + c for c in FEATURES]
 
 
+def _gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    return gold_profile_op(inp.snapshot_rows(), inp.catalogs())
+
+
 def _stored_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gold profile, written once under the work folder and read back."""
-    inp = Inputs(spark, tables_dir)
-    return materialize(spark, gold_profile_op(inp.snapshot_rows(), inp.catalogs()), "gold")
+    return materialize(spark, _gold(spark, tables_dir), "gold")
 
 
 def _z(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,9 +185,8 @@ FROM r
 
 def cluster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored clusters layer: gold zero-filled, standardised, k-means with k=4, seed 42."""
-    base = work_dir(spark, "cluster_job")
-    gold = _stored_gold(spark, tables_dir)
-    overwrite_table(gold, f"{base}/gold")
+    base = job_dir(spark, "cluster_job", tables_dir)
+    overwrite_table(_gold(spark, tables_dir), f"{base}/gold")
     return write_clusters(spark, f"{base}/gold", f"{base}/clusters", k=4, seed=42)
 
 
@@ -193,9 +196,8 @@ def cluster_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     Reads every Parquet file under the labelled table's folder and fails if
     there is none. Map points and the map centre are written beside it.
     """
-    base = work_dir(spark, "cluster_report_job")
-    gold = _stored_gold(spark, tables_dir)
-    overwrite_table(gold, f"{base}/gold")
+    base = job_dir(spark, "cluster_report_job", tables_dir)
+    overwrite_table(_gold(spark, tables_dir), f"{base}/gold")
     write_clusters(spark, f"{base}/gold", f"{base}/clusters")
     labelled = read_parquet_tree(spark, f"{base}/clusters")
     overwrite_table(rep.ranked_map_points(labelled, FEATURES), f"{base}/map_points")

@@ -23,8 +23,8 @@ from rushhour.plans.jobs import write_bronze, write_readings, write_silver
 from rushhour.plans.layers import BRONZE_COLUMNS, SILVER_COLUMNS, build_bronze, build_silver, snapshot_lines
 from rushhour.plans.sql_common import LOCATIONS, READINGS, with_ctes
 from rushhour.sources.files import SNAPSHOT_FIELDS
-from rushhour.sources.sinks import overwrite_partitions, write_partitioned
-from rushhour.sources.tables import Inputs, work_dir
+from rushhour.sources.sinks import overwrite_partitions, overwrite_table, write_partitioned
+from rushhour.sources.tables import Inputs, job_dir, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +97,7 @@ def bronze_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     with a NULL and duplicate profile that only warns.
     """
     inp = Inputs(spark, tables_dir)
-    out = work_dir(spark, "bronze_job") + "/bronze"
+    out = job_dir(spark, "bronze_job", tables_dir) + "/bronze"
     return write_bronze(spark, inp.snapshot_rows(), inp.catalogs(), out).select(*BRONZE_COLUMNS)
 
 
@@ -112,7 +112,7 @@ FROM local_readings r LEFT JOIN locations l ON r.id_int_ = l.id
 def silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored silver layer: bronze plus UTC timestamp and ISO text, every row kept."""
     inp = Inputs(spark, tables_dir)
-    base = work_dir(spark, "silver_job")
+    base = job_dir(spark, "silver_job", tables_dir)
     write_bronze(spark, inp.snapshot_rows(), inp.catalogs(), f"{base}/bronze")
     return write_silver(spark, f"{base}/bronze", f"{base}/silver").select(*SILVER_COLUMNS)
 
@@ -284,13 +284,14 @@ FROM local_readings GROUP BY 1
 def restate_silver_year(spark: SparkSession, rows: DataFrame, catalogs, silver_path: str, year: int) -> DataFrame:
     """Rebuild one stamp year of a stored silver table from raw lines.
 
-    Only partition ``year_partition=<year>`` is replaced; the other years'
-    files are not touched. Lines are selected by stamp year wherever their
-    file sits.
+    Only partition ``year_partition=<year>`` is replaced, by an empty one if
+    no line of the year is left; the other years' files are not touched.
+    Lines are selected by stamp year wherever their file sits.
     """
     silver = build_silver(build_bronze(rows, catalogs))
-    overwrite_partitions(silver.where(F.col("year_partition") == year), silver_path)
-    return spark.read.parquet(silver_path).where(F.col("year_partition") == year)
+    restated = silver.where(F.col("year_partition") == year).drop("year_partition")
+    overwrite_table(restated.hint("rebalance"), f"{silver_path}/year_partition={year}")
+    return spark.read.schema(silver.schema).parquet(silver_path).where(F.col("year_partition") == year)
 
 
 def silver_year_backfill(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:

@@ -15,7 +15,7 @@ from rushhour.operators.profiles import backtest, typed_readings
 from rushhour.plans.jobs import write_bronze, write_gold, write_silver
 from rushhour.plans.layers import GOLD_KEYS, gold_profile as gold_profile_op
 from rushhour.plans.sql_common import LOCATIONS, READINGS, TARGET_HOURS_SQL, with_ctes
-from rushhour.sources.tables import Inputs, work_dir
+from rushhour.sources.tables import Inputs, job_dir
 
 GOLD_COLUMNS = [*GOLD_KEYS, *feature_columns()]
 
@@ -53,7 +53,7 @@ def gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     one reads it back; the result is the stored gold table.
     """
     inp = Inputs(spark, tables_dir)
-    base = work_dir(spark, "gold_job")
+    base = job_dir(spark, "gold_job", tables_dir)
     write_bronze(spark, inp.snapshot_rows(), inp.catalogs(), f"{base}/bronze")
     write_silver(spark, f"{base}/bronze", f"{base}/silver")
     return write_gold(spark, f"{base}/silver", f"{base}/gold").select(*GOLD_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -53,6 +54,14 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     return "/".join(segs)
 
 
+def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder of a job's output for one folder of tables: each run replaces what the one before left.
+
+    Read a result before running the job again, and run it once at a time.
+    """
+    return work_dir(spark, job, hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16], fresh=False)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The stored input tables of one landing area, one Parquet file or folder each.

@@ -4,10 +4,14 @@ import datetime as dt
 import logging
 import os
 
+from pyspark.sql import functions as F
+
 from rushhour.operators.quality import log_reconciled, reconcile_counts
 from rushhour.operators.reports import ranked_map_points
-from rushhour.plans import profiles, runner
+from rushhour.plans import clusters, ingest, profiles, runner
+from rushhour.plans.jobs import write_bronze, write_silver
 from rushhour.sources.files import read_snapshot_csv
+from rushhour.sources.tables import Inputs
 from rushhour.streaming import jobs
 from rushhour.streaming.changelog import read_all
 from rushhour.streaming.sources import SNAPSHOT_ROWS_SCHEMA, snapshot_stream
@@ -33,16 +37,42 @@ def test_late_and_future_files_update_their_windows(spark, scratch):
     assert got == {dt.datetime(2024, 11, 3, 5): (2, 1), dt.datetime(2024, 11, 3, 6): (1, 1), dt.datetime(2099, 12, 31, 23): (1, 1)}
 
 
-def test_a_stopped_run_resumes_and_a_complete_one_starts_anew(spark, data_root, monkeypatch):
-    tables = f"{data_root}/sf0.001/"
-    run = runner.run_layers
-    monkeypatch.setattr(runner, "run_layers", lambda *a: run(*a, stop_after="silver"))
-    assert runner.run_all_layers(spark, tables).count() == 2
-    bases = []
-    monkeypatch.setattr(runner, "run_layers", lambda *a: bases.append((a[3], runner.completed_stages(spark, a[3]))) or run(*a))
-    assert runner.run_all_layers(spark, tables).count() == 4
-    runner.run_all_layers(spark, tables)
-    assert [done for _, done in bases] == [["bronze", "silver"], []] and bases[0][0] != bases[1][0]
+def test_a_stopped_run_resumes_unless_its_input_changed(spark, data_root, scratch, monkeypatch):
+    for table in ("snapshot_rows", "locpoints_2024", "locpoints_2025"):
+        rows = spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet")
+        rows.limit(2000).write.parquet(f"{scratch}/{table}.parquet")
+    run, started = runner.run_layers, []
+
+    def watched(*args, **options):
+        started.append((args[3], runner.completed_stages(spark, args[3], options["run"])))
+        return run(*args, **options, stop_after="silver" if len(started) in (1, 3) else None)
+
+    monkeypatch.setattr(runner, "run_layers", watched)
+    counts = [{r.stage: r.n_rows for r in runner.run_all_layers(spark, scratch).collect()} for _ in range(3)]
+    rows.limit(0).write.mode("append").parquet(f"{scratch}/locpoints_2024.parquet")
+    counts.append({r.stage: r.n_rows for r in runner.run_all_layers(spark, scratch).collect()})
+    assert [done for _, done in started] == [[], ["bronze", "silver"], [], []] and len({base for base, _ in started}) == 1
+    assert counts[1] == counts[3] and counts[0] == counts[2] == {"bronze": 2000, "silver": 2000}
+    assert spark.read.parquet(f"{started[0][0]}/bronze").count() == 2000
+
+
+def test_jobs_replace_their_earlier_output(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    for job in (ingest.bronze_job, clusters.cluster_job):
+        first, second = (job(spark, d).inputFiles() for _ in range(2))
+        assert {os.path.dirname(f) for f in first} == {os.path.dirname(f) for f in second} and not {*first} & {*second}
+        assert not any(os.path.exists(f.removeprefix("file://")) for f in first)
+
+
+def test_a_year_without_lines_is_emptied(spark, data_root, scratch):
+    inputs = Inputs(spark, f"{data_root}/sf0.001")
+    rows, catalogs = inputs.snapshot_rows(), inputs.catalogs()
+    write_bronze(spark, rows, catalogs, f"{scratch}/bronze", profile_duplicates=False)
+    before = write_silver(spark, f"{scratch}/bronze", f"{scratch}/silver").groupBy("year_partition").count().collect()
+    stamped_2024 = rows.where(~F.col("file_path").rlike("_2025"))
+    assert ingest.restate_silver_year(spark, stamped_2024, catalogs, f"{scratch}/silver", 2025).count() == 0
+    after = spark.read.parquet(f"{scratch}/silver").groupBy("year_partition").count().collect()
+    assert {*after} == {r for r in before if r.year_partition != 2025} < {*before}
 
 
 def test_a_lost_row_is_reported(spark, caplog):
