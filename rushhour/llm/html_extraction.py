@@ -2,7 +2,7 @@
 
 Markup decides where it can: an ``article`` or ``main`` element holds the text, and menus, forms,
 notices, adverts and comments are left out by tag, role or class name. On a page without such an
-element the blocks that also stand on an otherwise different page of the same host are boilerplate,
+element, or with nothing in it, the blocks that also stand on an otherwise different page of the same host are boilerplate,
 and the rest is the text.
 """
 
@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rushhour.sources.tables import materialize
+
 SKIPPED_TAGS = frozenset(
     "nav footer aside form script style noscript template head title menu dialog button select textarea iframe object svg canvas".split()
 )
@@ -25,6 +27,25 @@ INLINE_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEAD_TAGS = frozenset("title base link meta script style noscript template".split())
+# Elements whose end tag may be left out: a start tag of the first ends open ones of the second, up to one of the third.
+IMPLIED_ENDS = {
+    tag: (frozenset(ended.split()), frozenset(within.split()))
+    for tags, ended, within in [
+        ("li", "li", "ul ol menu"),
+        ("dt dd", "dt dd", "dl"),
+        ("td th", "td th", "table tr"),
+        ("tr", "tr td th", "table"),
+        ("thead tbody tfoot", "thead tbody tfoot tr td th", "table"),
+        ("option optgroup", "option", "select datalist"),
+        (
+            "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p"
+            " pre section table ul",
+            "p",
+            "td th table caption button object template li dd dt div section article",
+        ),
+    ]
+    for tag in tags.split()
+}
 # Class names and ids that mark what surrounds an article. A name counts as a whole, with words of
 # place or form around it: "site-footer" and "newsletter-box", but not "has-sidebar".
 _PLACES = r"(?:(?:site|page|global|main|top|bottom|left|right|primary|secondary|mobile|desktop|post|entry|article)[_-]+)*"
@@ -68,6 +89,18 @@ class _Blocks(HTMLParser):
         if "head" in tags and (tag == "body" or tags[-1] == "head" and tag not in HEAD_TAGS):
             del self.open[tags.index("head") :]
 
+    def end_implied(self, tag: str) -> None:
+        """End elements that a new one of this ``tag`` cannot stand in, such as an open paragraph."""
+        ended, within = IMPLIED_ENDS.get(tag, ((), ()))
+        last = None
+        for at in range(len(self.open) - 1, -1, -1) if ended else ():
+            if self.open[at][0] in ended:
+                last = at
+            elif self.open[at][0] in within:
+                break
+        if last is not None:
+            del self.open[last:]
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "body" or self.open and self.open[-1][0] == "head":
             self.end_head(tag)
@@ -77,6 +110,7 @@ class _Blocks(HTMLParser):
                 return
         else:
             self.end_block()
+            self.end_implied(tag)
         if tag in VOID_TAGS:
             return
         _, skipped, place = self.open[-1] if self.open else ("", "", self.other)
@@ -158,12 +192,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
     ``html``. Rows that repeat in all three columns give as many rows.
     """
     parse = F.pandas_udf(_parse, "main array<string>, other array<string>")
-    marked = F.coalesce(F.col("html").rlike(r"(?i)<(article|main)[\s>]"), F.lit(False))
-    rows = pages.select("page_id", "url", "html")
-    clear = rows.where(marked).select("page_id", "url", F.array_join(parse("html")["main"], "\n").alias("text"))
-
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/:?#]+)", 1)), F.lit(""))
-    plain = rows.where(~marked).select("page_id", "url", host.alias("host"), parse("html")["other"].alias("blocks"))
+    parsed = pages.select("page_id", "url", host.alias("host"), parse("html").alias("blocks"))
+    text = F.array_join("blocks.main", "\n")
+    rest = F.when(F.size("blocks.main") == 0, F.col("blocks.other"))  # other blocks matter only without an article
+    parsed = materialize(pages.sparkSession, parsed.select("page_id", "url", "host", text.alias("text"), rest.alias("blocks")), "page_blocks")
+    clear = parsed.where("blocks is null").select("page_id", "url", "text")
+    plain = parsed.where("blocks is not null").drop("text")
     # Pages of a host with the same blocks are one view.
     plain = plain.withColumn("view", F.xxhash64("host", F.array_sort(F.array_distinct("blocks"))))
     rest = plain.join(_boilerplate(plain), "view", "left")

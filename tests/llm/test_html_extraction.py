@@ -44,3 +44,17 @@ def test_an_article_under_several_addresses_keeps_its_text(spark):
     got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     story = "The first paragraph of a story.\nAnd the second one, a little longer."
     assert got == {0: story, 1: story, 2: story, 3: story + "\n7 views", 4: "Another story altogether.", 5: "The last story of today."}
+
+
+def test_elements_end_without_end_tags():
+    assert page_blocks('<article><p class="promo">Ad<p>Real text</article>')[0] == ["Real text"]
+    assert page_blocks('<article><ul><li class="share">Tweet<li>One<ul><li>Two</ul><li>Three</ul>Four</article>')[0] == ["One", "Two", "Three", "Four"]
+    table = '<table><tr><td class="ads">x<td>a<tr class="promo"><td>y<td>z<tr><td>b<table><tr><td>c</table><td>d</table>'
+    assert page_blocks(f"<main>{table}<dl><dt>e<dd class=notice>f<dt>g</dl></main>")[0] == ["a", "b", "c", "d", "e", "g"]
+    assert page_blocks("<main><p class=banner>Ad<div>Real <b>text</div><select><option>x<option>y</select></main>")[0] == ["Real text"]
+
+
+def test_pages_that_only_mention_an_article_keep_their_text(spark):
+    pages = ["<!-- <main> --><p>one</p>", "<script>var a = '<article >'</script><p>two</p>", "<main></main><p>three</p>", '<main><nav>x</nav></main><p title="<main >">four</p>']
+    rows = spark.createDataFrame([(i, f"http://h{i}.org/", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in extract_text(rows).collect()} == {0: "one", 1: "two", 2: "three", 3: "four"}
