@@ -13,9 +13,30 @@ _TYPES = {
 }
 
 
+# Schema keywords that are checked, and those that only describe.
+_CHECKED = frozenset(["type", "enum", "minimum", "maximum", "required", "properties", "additionalProperties", "items"])
+_DESCRIPTIVE = frozenset(["$schema", "$id", "$comment", "title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly"])
+# Steps along a cycle double in every round; no real chain is this long.
+_LONGEST = 1 << 40
+
+
 def canonical_json(value: object) -> str:
-    """JSON text with sorted keys, no spaces and characters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON text with sorted keys, no spaces and characters as they are; ``ValueError`` for what JSON or UTF-8 cannot hold."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    text.encode()
+    return text
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def unsupported_keywords(schema: object) -> set[str]:
+    """Keywords of a schema and those inside it that :func:`schema_problems` does not check."""
+    if not isinstance(schema, dict):
+        return set()
+    inner = [*schema.get("properties", {}).values(), schema.get("items")]
+    return schema.keys() - _CHECKED - _DESCRIPTIVE | {k for s in inner for k in unsupported_keywords(s)}
 
 
 def schema_problems(value: object, schema: dict, at: str = "arguments") -> list[str]:
@@ -45,46 +66,78 @@ def schema_problems(value: object, schema: dict, at: str = "arguments") -> list[
 
 def _format_call(call_id: str, name: str, arguments: str | None, schema: str | None, result: str | None, answered: bool) -> tuple[str, list[str]]:
     problems = [] if answered else ["no result"]
+    value: object = arguments
     try:
-        value = json.loads(arguments or "")
-    except ValueError:
-        value = arguments
+        parsed = json.loads(arguments or "", parse_constant=_no_constant)
+        canonical_json(parsed)
+        value = parsed
+    except (ValueError, RecursionError):  # broken, nested too deeply, or with numbers or characters that cannot be written
         problems.append("arguments: not JSON")
     else:
-        problems += ["unknown tool"] if schema is None else schema_problems(value, json.loads(schema))
+        problems += ["unknown tool"] if schema is None else _checked(value, schema)
     record = {"id": call_id, "name": name, "arguments": value}
     return canonical_json(record | ({"result": result} if answered else {})), sorted(problems)
 
 
+def _checked(value: object, schema: str) -> list[str]:
+    try:
+        rules = json.loads(schema)
+        return schema_problems(value, rules) + [f"schema: {k} is not supported" for k in unsupported_keywords(rules)]
+    except (ValueError, TypeError, KeyError, AttributeError, RecursionError):
+        return ["schema: not usable"]
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
-    """``(conv_id, call_id, level)``: how many calls come before each one on its chain.
+    """``(conv_id, call_id, level)``: the most calls that come before each one on a chain.
 
-    ``after`` names the call of the same chat whose result a call uses; null or an unknown id starts
-    a chain. Chains are followed by doubling steps, so their length costs only its logarithm in
-    joins. A call on a cycle, or behind one, has a null level.
+    ``after`` names the calls of the same chat whose results a call uses, one or an array; null and
+    unknown ids count as none. Each round sets finished calls aside. A link to a call that itself has
+    one link left is replaced by that one, so a chain costs only the logarithm of its length in
+    rounds. A call on a cycle, or behind one, has a null level.
     """
-    calls = calls.groupBy("conv_id", "call_id").agg(F.min("after").alias("up"))
-    known = calls.select("conv_id", F.col("call_id").alias("up"), F.lit(True).alias("known"))
-    steps = calls.join(known, ["conv_id", "up"], "left").select("conv_id", "call_id", F.when(F.col("known"), F.col("up")).alias("up"))
-    steps = steps.withColumn("level", F.when(F.col("up").isNull(), 0).otherwise(1)).checkpoint()
-    reach, total = 1, steps.count()
-    while reach < 2 * total and not steps.where("up is not null").isEmpty():
-        above = steps.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("level").alias("more"))
-        steps = steps.join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "call_id", F.col("next").alias("up"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")
-        ).checkpoint()
-        reach *= 2
-    return steps.select("conv_id", "call_id", F.when(F.col("up").isNull(), F.col("level")).alias("level"))
+    key = ["conv_id", "call_id"]
+    after = F.col("after") if calls.schema["after"].dataType.typeName() == "array" else F.array("after")
+    nodes = calls.select(*key).distinct().withColumn("level", F.lit(0).cast("long")).checkpoint()
+    known = nodes.select("conv_id", F.col("call_id").alias("up"))
+    links = calls.select(*key, F.explode(after).alias("up"), F.lit(1).cast("long").alias("steps")).distinct().join(known, ["conv_id", "up"]).checkpoint()
+    finished = []
+    while True:
+        left = links.groupBy(*key).agg(F.count("*").alias("n"), F.min(F.struct("up", "steps")).alias("only"))
+        status = nodes.join(left, key, "left").checkpoint()
+        done = status.where("n is null").select(*key, "level")
+        if done.isEmpty():
+            break
+        finished.append(done)
+        ups = status.select("conv_id", F.col("call_id").alias("up"), F.col("level").alias("up_level"), "n", F.col("only").alias("next"), F.col("only.up").alias("over"))
+        ended = done.select("conv_id", F.col("call_id").alias("over"), F.lit(True).alias("ended"))
+        # What waits for a finished call alone is finished next, so links to it stay.
+        passed = (F.col("n") == 1) & F.col("ended").isNull()
+        met = links.join(ups.join(ended, ["conv_id", "over"], "left").withColumn("passed", F.coalesce(passed, F.lit(False))), ["conv_id", "up"])
+        reached = met.where("n is null or passed").groupBy(*key).agg(F.max(F.col("up_level") + F.col("steps")).alias("reached"))
+        moved = met.where("n is not null").select(
+            *key, F.when(F.col("passed"), F.col("over")).otherwise(F.col("up")).alias("up"),
+            F.when(F.col("passed"), F.least(F.col("steps") + F.col("next.steps"), F.lit(_LONGEST))).otherwise(F.col("steps")).alias("steps"),
+        )
+        links = moved.groupBy(*key, "up").agg(F.max("steps").alias("steps")).checkpoint()
+        nodes = status.where("n is not null").select(*key, "level").join(reached, key, "left")
+        nodes = nodes.select(*key, F.greatest("level", "reached").alias("level"))
+    levels = nodes.select(*key, F.lit(None).cast("long").alias("level"))
+    for done in finished:
+        levels = levels.unionByName(done)
+    return levels
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     """One row for each of ``calls`` with its result, level, problems and canonical JSON.
 
-    ``calls`` has ``conv_id``, ``turn``, ``call_id``, ``name``, ``arguments`` (JSON text) and ``after``;
+    ``calls`` has ``conv_id``, ``turn``, ``call_id``, ``name``, ``arguments`` (JSON text) and ``after``
+    (see :func:`call_levels`);
     ``results`` has ``conv_id``, ``turn``, ``call_id`` and ``content``; ``schemas`` has ``name`` and
     ``schema``, a JSON schema. Sorting a chat by ``level``, ``turn`` and ``call_id`` puts every call
-    behind the one that it uses. Of several results for one id the first by turn counts, so repeated
-    ids never multiply rows. Calls without id or chat are kept, without level and result.
+    behind all that it uses. Of several results for one id the first by turn counts, so repeated
+    ids never multiply rows. Calls without id or chat are kept, without level and result. Arguments that
+    are no JSON, or that JSON or UTF-8 cannot hold when written again, stay as text; schemas that are
+    broken or use other keywords than those checked are reported as problems too.
     """
     first = results.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "content")).alias("found"))
     schemas = schemas.groupBy("name").agg(F.min("schema").alias("schema"))
