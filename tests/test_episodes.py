@@ -2,9 +2,8 @@ import os
 import random
 
 import numpy as np
-import pandas as pd
 
-from rushhour.streaming.episodes import congestion_episodes, find_jams, merge_instants, start_congestion_episodes
+from rushhour.streaming.episodes import Instants, congestion_episodes, find_jams, merge_instants, start_congestion_episodes
 from rushhour.streaming.sources import snapshot_stream
 
 HEADER = "id,predominant_color,exponential_color_weighting,linear_color_weighting,diffuse_logic_traffic\n"
@@ -14,7 +13,7 @@ def test_jams_equal_a_walk_over_the_instants():
     draw = random.Random(6)
     for _ in range(300):
         lines = [(draw.randint(0, 12), draw.randint(0, 1), draw.choice([None, 0.1, 0.5, 0.9])) for _ in range(draw.randint(1, 30))]
-        rows = pd.DataFrame([(s, 1, red, np.nan if v is None else v) for s, red, v in lines], columns=["second", "n", "n_red", "value"])
+        rows = Instants(*map(np.array, zip(*[(s, 1, red, np.nan if v is None else v) for s, red, v in lines])))
         jams, open_jam, last = [], None, None
         for second in sorted({s for s, *_ in lines}):
             at = [(red, v) for s, red, v in lines if s == second]
@@ -49,7 +48,7 @@ def test_late_files_join_split_and_extend_jams(spark, scratch):
         rows = congestion_episodes(spark, f"{scratch}/jams").collect()
         return {(r.id, str(r.start_ts)[5:16], str(r.end_ts)[5:16], r.n_instants, r.peak_value, r.peak_ts and str(r.peak_ts)[5:16]) for r in rows}
 
-    # Weeks begin on Thursdays; 2024-06-06 is one.
+    # A period of state begins on 2024-06-06.
     _land(landing, "20240605230000", [(1, "red", 0.5), (2, " RED_wine", "x"), ("n/a", "red", 1)], 1_000)
     _land(landing, "20240606003000", [(1, "red", 0.7), (1, "red", 0.2), (2, "green", 0.1)], 1_001)
     _land(landing, "20240606040000", [(1, "red", 0.7), (2, "red", 0.3)], 1_002)
