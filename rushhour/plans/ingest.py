@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rushhour.functions.parsing import to_int
 from rushhour.functions.paths import logical_path
+from rushhour.functions.stamps import parse_stamp
 from rushhour.operators.locations import attach_locations as attach_op
 from rushhour.operators.locations import consolidate_catalogs, normalize_catalogs as normalize_op
 from rushhour.operators.quality import duplicate_profile as duplicate_op
@@ -29,6 +30,7 @@ from rushhour.sources.tables import Inputs, job_dir, work_dir
 log = logging.getLogger(__name__)
 
 MEASURES = SNAPSHOT_FIELDS[1:]
+STAMP_DAY = "stamp_day"
 
 
 def read_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,40 +327,38 @@ def merge_resends(rows: DataFrame) -> DataFrame:
     return rows.join(latest.select("file_path"), "file_path", "left_semi")
 
 
-def apply_resends(spark: SparkSession, table_path: str, staging_path: str, by: str = "year_partition") -> int:
-    """Replace earlier deliveries' lines in a stored, year-partitioned table.
+def apply_resends(spark: SparkSession, table_path: str, by: str = STAMP_DAY) -> int:
+    """Replace earlier deliveries' lines in a stored table partitioned by ``by``.
 
-    Only the partitions holding a superseded delivery are rebuilt (through
-    ``staging_path``, since a table cannot be overwritten while it is read);
-    every other partition keeps its files. Returns the number of partitions
-    rewritten; 0 when nothing was resent.
+    All deliveries of a logical file have one stamp, so the latest one stands in the same
+    partition. Only partitions that hold a superseded delivery are read whole and rewritten, each
+    at the end of the job, when all its new files are complete; every other partition keeps its
+    files. Returns the number of partitions rewritten; 0 when nothing was resent.
     """
     stored = spark.read.parquet(table_path)
-    files = stored.groupBy("file_path", by).agg(F.max("file_modified").alias("_mod"))
-    keep = merge_resends(stored.select("file_path", "file_modified").distinct()).select("file_path").distinct()
-    stale = files.join(keep, "file_path", "left_anti")
-    years = stale.select(F.col(by).alias("_y")).distinct()
-    n = years.count()
-    if n == 0:
-        return 0
-    part = stored.join(years, stored[by].eqNullSafe(years["_y"]), "left_semi")
-    write_partitioned(merge_resends(part), staging_path, by=by)
-    overwrite_partitions(spark.read.parquet(staging_path), table_path, by=by)
-    return n
+    files = stored.where("file_path is not null").groupBy(by, "file_path").agg(F.max("file_modified").alias("file_modified"))
+    stale = files.join(merge_resends(files), "file_path", "left_anti").select(by, "file_path").checkpoint()
+    days = [r[0] for r in stale.select(by).distinct().collect()]  # at most one for each partition
+    if days:
+        resent = F.col(by).isin([d for d in days if d is not None])
+        part = stored.where(resent | F.col(by).isNull() if None in days else resent)
+        overwrite_partitions(part.join(stale.select("file_path"), "file_path", "left_anti").select(stored.columns), table_path, by=by)
+    return len(days)
 
 
 def bronze_merge_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze lines with file path after re-deliveries replaced earlier deliveries.
 
-    Bronze is stored with each line's file; then the partitions holding a
-    superseded delivery are rewritten in place and the others left alone.
+    Bronze is stored by stamp day with each line's file; then the days holding a
+    superseded delivery are rewritten in place and the others left alone. Lines
+    without a file belong to no delivery and are left out.
     """
     inp = Inputs(spark, tables_dir)
-    base = work_dir(spark, "bronze_merge_resends")
-    bronze = build_bronze(inp.snapshot_rows(), inp.catalogs(), keep=["file_path", "file_modified"])
-    write_partitioned(bronze, f"{base}/bronze")
-    apply_resends(spark, f"{base}/bronze", f"{base}/staging")
-    return spark.read.parquet(f"{base}/bronze").select("file_path", *BRONZE_COLUMNS)
+    path = f"{job_dir(spark, 'bronze_merge_resends', tables_dir)}/bronze"
+    bronze = build_bronze(inp.snapshot_rows().where("file_path is not null"), inp.catalogs(), keep=["file_path", "file_modified"])
+    write_partitioned(bronze.withColumn(STAMP_DAY, F.to_date(parse_stamp("datatime"))), path, by=STAMP_DAY)
+    apply_resends(spark, path)
+    return spark.read.parquet(path).select("file_path", *BRONZE_COLUMNS)
 
 
 BRONZE_MERGE_RESENDS_SQL = with_ctes(READINGS, LOCATIONS) + """

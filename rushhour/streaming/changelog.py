@@ -1,9 +1,15 @@
-"""Keyed tables updated by micro-batches, stored as an append-only changelog.
-
-Each micro-batch writes the rows it changed into its own ``_batch=<id>``
-partition with dynamic partition overwrite, so a batch replayed after a
-failure replaces its own output instead of adding to it. Readers take the
-latest row per key. No table is ever read and rewritten in the same job.
+"""Tables updated by micro-batches, stored as changelogs.
+
+Each micro-batch writes its rows into its own ``_batch=<id>`` partition with
+dynamic partition overwrite, so a batch replayed after a failure replaces its
+own output instead of adding to it. No table is ever read and rewritten in the
+same job.
+
+The log of a keyed table (``upsert_batch``) has two sides that take turns. A
+side starts with the latest row of every key on the other one and then takes
+the changes of the next batches; what it held before is no longer needed. So
+the log grows with the number of keys, not of batches, and a batch replayed
+after a failure finds all that it reads unchanged.
 """
 
 from __future__ import annotations
@@ -15,7 +21,8 @@ from pyspark.sql import functions as F
 
 from rushhour.sources.sinks import overwrite_table
 
-BATCH = "_batch"
+BATCH, SIDE = "_batch", "_side"
+BATCHES_PER_SIDE = 50
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -29,15 +36,36 @@ def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
+def _latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    cols = [c for c in log.columns if c not in (BATCH, SIDE, *keys)]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_row"))
+    return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in cols])
+
+
+def upsert_batch(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str], batches_per_side: int = BATCHES_PER_SIDE) -> None:
+    """Store one micro-batch's changed rows, at most one for each of ``keys``, in the log at ``path``.
+
+    Batches are numbered from 0 without gaps, as a stream numbers them. Every ``batches_per_side``
+    of them the other side of the log takes over; read the table between two runs of the stream, or
+    publish it, as a job that is reading then may miss the files replaced.
+    """
+    turn, place = divmod(int(batch_id), batches_per_side)
+    side = f"{path}/{SIDE}={turn % 2}"
+    if place:
+        return write_batch(batch, batch_id, side)
+    rows = batch.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
+    if turn:
+        before = batch.sparkSession.read.schema(rows.schema).parquet(f"{path}/{SIDE}={1 - turn % 2}")
+        rows = rows.unionByName(_latest(before, keys).withColumn(BATCH, F.lit(int(batch_id) - 1).cast("bigint")))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BATCH).parquet(side)
+
+
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The current table: per key (NULL keys included), the row of the latest batch.
 
     One partial aggregation per key; the hot keys collapse before the shuffle.
     """
-    log = spark.read.parquet(path)
-    cols = [c for c in log.columns if c != BATCH and c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_row"))
-    return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in cols])
+    return _latest(spark.read.parquet(path), keys)
 
 
 def publish_latest(spark: SparkSession, path: str, keys: Sequence[str], out: str) -> DataFrame:

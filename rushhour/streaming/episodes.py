@@ -20,12 +20,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rushhour.operators.columns import DEFAULT_METRIC
 from rushhour.operators.profiles import typed_readings
-from rushhour.streaming.changelog import read_latest, write_batch
+from rushhour.streaming.changelog import read_latest, upsert_batch
 from rushhour.streaming.jobs import _trigger
 
 RED = ("red", "red_wine")
 MAX_GAP_SECONDS = 2 * 3600
 PERIOD_DAYS = 28
+PERIOD_KEYS = ["id", "period"]
 
 STATE = "second array<bigint>, n array<bigint>, n_red array<bigint>, value array<double>"
 JAM = "first: bigint, last: bigint, n_instants: bigint, peak: double, peak_second: bigint, from_start: boolean, to_end: boolean"
@@ -101,12 +102,12 @@ def start_congestion_episodes(
         _track, f"id int, period int, jams array<struct<{JAM}>>", STATE, "update", GroupStateTimeout.NoTimeout
     )
     writer = jams.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return _trigger(writer.foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, out)), available_now, interval).start()
+    return _trigger(writer.foreachBatch(lambda batch, batch_id: upsert_batch(batch, batch_id, out, PERIOD_KEYS)), available_now, interval).start()
 
 
 def congestion_episodes(spark: SparkSession, path: str, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
     """Each location's jams by the recorded periods: first and last time, instants, highest value and when it was first reached."""
-    parts = read_latest(spark, path, ["id", "period"]).select("id", F.inline("jams"))
+    parts = read_latest(spark, path, PERIOD_KEYS).select("id", F.inline("jams"))
     order = Window.partitionBy("id").orderBy("first")
     goes_on = F.col("from_start") & F.lag("to_end").over(order) & (F.col("first") - F.lag("last").over(order) <= max_gap)
     parts = parts.withColumn("new", (~F.coalesce(goes_on, F.lit(False))).cast("int")).withColumn("episode", F.sum("new").over(order))

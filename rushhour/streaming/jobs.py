@@ -22,7 +22,7 @@ from rushhour.operators.locations import attach_locations, consolidate_catalogs
 from rushhour.operators.profiles import typed_readings
 from rushhour.plans.layers import build_bronze
 from rushhour.sources.files import SNAPSHOT_FIELDS
-from rushhour.streaming.changelog import write_batch
+from rushhour.streaming.changelog import upsert_batch, write_batch
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -80,7 +80,7 @@ def start_hourly_profile(
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         rows = attach_locations(batch, locs).select("id", "hour_mx", "traffic_mean", "n_values", "Coordx", "Coordy")
-        write_batch(rows, batch_id, out)
+        upsert_batch(rows, batch_id, out, ["id", "hour_mx"])
 
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(emit)
     return _trigger(writer, available_now, interval).start()
@@ -106,7 +106,7 @@ def start_gold_refresh(
     cols = [hour_column(h) for h in hours]
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(attach_locations(batch, locs).select("id", "Coordx", "Coordy", *cols), batch_id, out)
+        upsert_batch(attach_locations(batch, locs).select("id", "Coordx", "Coordy", *cols), batch_id, out, ["id"])
 
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(emit)
     return _trigger(writer, available_now, interval).start()

@@ -11,6 +11,7 @@ from rushhour.operators.reports import ranked_map_points
 from rushhour.plans import clusters, ingest, profiles, runner
 from rushhour.plans.jobs import write_bronze, write_silver
 from rushhour.sources.files import read_snapshot_csv
+from rushhour.sources.sinks import write_partitioned
 from rushhour.sources.tables import Inputs
 from rushhour.streaming import jobs
 from rushhour.streaming.changelog import read_all
@@ -102,3 +103,23 @@ def test_csv_paths_with_spaces_are_decoded(spark, scratch):
 def test_weekday_and_weekend_profiles(spark, data_root):
     d = f"{data_root}/sf0.001"
     assert_same_rows(profiles.profile_weekday_weekend(spark, d), d, profiles.PROFILE_WEEKDAY_WEEKEND_SQL)
+
+
+def test_resends_rewrite_only_their_days(spark, scratch):
+    def line(name, day, landed):
+        return (f"landing/z/f/historico/{name}", dt.datetime(2024, 6, landed), 1, day)
+
+    first, other, unstamped = "a_20240601000000", "a_20240602000000", "plain"
+    one, two = dt.date(2024, 6, 1), dt.date(2024, 6, 2)
+    rows = [line(f"{first}.csv", one, 3), line(f"{first}.csv", one, 3), line(f"{first}_resend.csv", one, 4), line("b_20240601010000.csv", one, 3)]
+    rows += [line(f"{other}.csv", two, 3), line(f"{unstamped}_resend.csv", None, 3), line(f"{unstamped}.csv", None, 5)]
+    write_partitioned(spark.createDataFrame(rows, "file_path string, file_modified timestamp, id int, stamp_day date"), scratch, by="stamp_day")
+
+    def files():
+        return {f for f in spark.read.parquet(scratch).inputFiles() if "stamp_day=2024-06-02" in f}
+
+    before = files()
+    assert ingest.apply_resends(spark, scratch) == 2 and files() == before
+    left = sorted(r["file_path"].rsplit("/", 1)[1] for r in spark.read.parquet(scratch).collect())
+    assert left == [f"{first}_resend.csv", f"{other}.csv", "b_20240601010000.csv", f"{unstamped}.csv"]
+    assert ingest.apply_resends(spark, scratch) == 0

@@ -2,7 +2,7 @@ import os
 import time
 
 from rushhour.streaming import jobs
-from rushhour.streaming.changelog import publish_latest, read_all, read_latest, write_batch
+from rushhour.streaming.changelog import publish_latest, read_all, read_latest, upsert_batch, write_batch
 from rushhour.streaming.sources import snapshot_stream
 
 HEADER = "id,predominant_color,exponential_color_weighting,linear_color_weighting,diffuse_logic_traffic\n"
@@ -62,3 +62,15 @@ def test_published_table_has_the_latest_row_per_key(spark, scratch):
         table = publish_latest(spark, f"{scratch}/log", ["id"], f"{scratch}/current")
     assert table.columns == ["id", "mean"]
     assert {tuple(r) for r in table.collect()} == {(1, 0.3), (2, 0.4), (None, 0.2)}
+
+
+def test_log_grows_with_keys_not_batches(spark, scratch):
+    log, want = f"{scratch}/log", {}
+    for batch in range(14):
+        rows = [(k, batch if k else None) for k in (None, batch % 4, 0, 10 + batch // 6)] if batch != 6 else []
+        for _ in range(2 if batch % 3 == 0 else 1):  # every third batch is replayed, as after a failure
+            upsert_batch(spark.createDataFrame(rows, "id int, value int").distinct(), batch, log, ["id"], batches_per_side=3)
+        want |= dict(rows)
+        assert {r["id"]: r["value"] for r in read_latest(spark, log, ["id"]).collect()} == want
+    assert read_latest(spark, log, ["id"]).columns == ["id", "value"]
+    assert spark.read.parquet(log).select("_batch").distinct().count() <= 8
