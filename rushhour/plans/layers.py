@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rushhour.functions.parsing import to_int
-from rushhour.functions.stamps import DEFAULT_TZ, format_iso, parse_stamp, partition_year, with_stamp
+from rushhour.functions.stamps import DEFAULT_TZ, derived_once, format_iso, parse_stamp, partition_year, with_stamp
 from rushhour.operators.columns import (
     DEFAULT_METRIC,
     TARGET_HOURS,
@@ -62,13 +62,13 @@ def build_silver(bronze: DataFrame) -> DataFrame:
     Every bronze row is kept; ``year_partition`` is recomputed from the
     timestamp, which is where bronze took it from.
     """
-    ts = parse_stamp("datatime")
     cols = [c for c in bronze.columns if c not in ("datatime_ts", "datatime_iso", "year_partition")]
-    return bronze.select(
+    timed = bronze.select(*cols, derived_once(parse_stamp("datatime")).alias("datatime_ts"))
+    return timed.select(
         *cols,
-        partition_year(ts).alias("year_partition"),
-        ts.alias("datatime_ts"),
-        format_iso(ts).alias("datatime_iso"),
+        partition_year("datatime_ts").alias("year_partition"),
+        "datatime_ts",
+        format_iso("datatime_ts").alias("datatime_iso"),
     )
 
 

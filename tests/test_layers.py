@@ -66,3 +66,9 @@ def test_run_layers_resumes_and_never_grows(spark, data_root, scratch):
     rerun = {r.stage: r.n_rows for r in run_layers(spark, inp.snapshot_rows(), inp.catalogs(), base).collect()}
     assert rerun == again
     assert spark.read.parquet(f"{base}/bronze").count() == n
+
+
+def test_a_filter_on_the_year_does_not_extract_stamps_again(spark, capsys):
+    build_silver(build_bronze(_rows(spark), _cats(spark))).where("year_partition = 2024").explain()
+    # Once in the file's name and once in the whole path, for names without a stamp.
+    assert capsys.readouterr().out.count("regexp_extract(") == 2
