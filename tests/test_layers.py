@@ -72,3 +72,8 @@ def test_a_filter_on_the_year_does_not_extract_stamps_again(spark, capsys):
     build_silver(build_bronze(_rows(spark), _cats(spark))).where("year_partition = 2024").explain()
     # Once in the file's name and once in the whole path, for names without a stamp.
     assert capsys.readouterr().out.count("regexp_extract(") == 2
+
+
+def test_filters_on_times_do_not_parse_stamps_again(spark, capsys):
+    typed_readings(_rows(spark)).where("ts is not null and hour_mx = 13").explain()
+    assert capsys.readouterr().out.count("RLIKE(_stamp") == 1
