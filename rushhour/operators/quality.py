@@ -74,14 +74,23 @@ def duplicate_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(df: DataFrame) -> DataFrame:
-    """``(columns_with_nulls, duplicate_rows)`` in one pass; ``(0, 0)`` when empty."""
+def quality_report(df: DataFrame, determined: Sequence[str] = ()) -> DataFrame:
+    """``(columns_with_nulls, duplicate_rows)`` in one pass; ``(0, 0)`` when empty.
+
+    Columns whose value follows from the others can be named as ``determined``: rows are then told
+    apart without them, which shuffles less.
+    """
     cols = df.columns
-    groups = _row_groups(df)
+    absent = [F.max(F.when(F.col(f"`{c}`").isNull(), True)).alias(c) for c in determined]
+    groups = df.groupBy(*[F.col(f"`{c}`") for c in cols if c not in determined]).agg(F.count(F.lit(1)).alias("_n"), *absent)
+
+    def has_null(c: str) -> Column:
+        return F.col(f"`{c}`").isNotNull() if c in determined else F.col(f"`{c}`").isNull()
+
     one = groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),
-        *[F.coalesce(F.max(F.col(f"`{c}`").isNull().cast("int")), F.lit(0)).alias(f"_h{i}") for i, c in enumerate(cols)],
+        *[F.coalesce(F.max(has_null(c).cast("int")), F.lit(0)).alias(f"_h{i}") for i, c in enumerate(cols)],
     )
     has = [F.col(f"_h{i}") for i in range(len(cols))]
     total = has[0]

@@ -5,6 +5,7 @@ from rushhour.operators.profiles import hour_profile, hourly_mean, pivot_hours,
 from rushhour.operators.quality import row_counts
 from rushhour.plans.layers import build_bronze, build_gold, build_silver
 from rushhour.plans.runner import completed_stages, run_layers
+from rushhour.sources.sinks import OPEN_FILES_SETTING, write_years
 from rushhour.sources.tables import Inputs
 
 
@@ -77,3 +78,13 @@ def test_a_filter_on_the_year_does_not_extract_stamps_again(spark, capsys):
 def test_filters_on_times_do_not_parse_stamps_again(spark, capsys):
     typed_readings(_rows(spark)).where("ts is not null and hour_mx = 13").explain()
     assert capsys.readouterr().out.count("RLIKE(_stamp") == 1
+
+
+def test_years_are_written_without_a_shuffle(spark, scratch):
+    rows = spark.range(40).repartition(4).selectExpr("id", "cast(2024 + id % 2 as int) as year_partition")
+    setting = spark.conf.get(OPEN_FILES_SETTING)
+    write_years(rows, f"{scratch}/years")
+    stored = spark.read.parquet(f"{scratch}/years")
+    assert sorted(map(tuple, stored.collect())) == [(i, 2024 + i % 2) for i in range(40)]
+    assert len(stored.inputFiles()) == 8
+    assert spark.conf.get(OPEN_FILES_SETTING) == setting

@@ -55,3 +55,10 @@ def test_sample_files_is_capped_and_ordered(spark):
     picks = sample_files(files, n=50, seed=42).collect()
     assert [p.pick for p in picks] == list(range(1, 51))
     assert all(p.file_path.lower().endswith(".csv") for p in picks)
+
+
+def test_determined_columns_do_not_change_the_report(spark):
+    df = spark.createDataFrame([(1, "a", 5.0), (1, "a", 5.0), (1, "b", 5.0), (2, "a", None), (None, None, None)], "id int, s string, x double")
+    assert tuple(quality_report(df, ["x"]).first()) == tuple(quality_report(df).first()) == (3, 1)
+    assert tuple(quality_report(df.where("id = 1"), ["x"]).first()) == (0, 1)
+    assert tuple(quality_report(df.limit(0), ["x"]).first()) == (0, 0)
