@@ -1,4 +1,6 @@
+from rushhour.operators.census import duplicate_lines_per_file
 from rushhour.operators.quality import duplicate_profile, keyed_fraction, null_profile, quality_report, reconcile_counts, sample_files, sample_rows
+from rushhour.sources.files import SNAPSHOT_FIELDS
 
 
 def test_null_and_duplicate_profiles(spark):
@@ -62,3 +64,12 @@ def test_determined_columns_do_not_change_the_report(spark):
     assert tuple(quality_report(df, ["x"]).first()) == tuple(quality_report(df).first()) == (3, 1)
     assert tuple(quality_report(df.where("id = 1"), ["x"]).first()) == (0, 1)
     assert tuple(quality_report(df.limit(0), ["x"]).first()) == (0, 0)
+
+
+def test_repeated_lines_are_compared_after_one_shuffle_by_file(spark, capsys):
+    fields = ["5.0", "green", "0", "0.5", None]
+    rows = spark.createDataFrame([("a", *fields), ("a", *fields), ("a", "6.0", *fields[1:]), ("b", *fields)], ", ".join(f"{c} string" for c in ["file_path", *SNAPSHOT_FIELDS]))
+    found = duplicate_lines_per_file(rows)
+    assert list(map(tuple, found.collect())) == [("a", 3, 2, 1)]
+    duplicate_lines_per_file(rows).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(") == 1
