@@ -23,6 +23,7 @@ from rushhour.operators.columns import (
     require_columns,
     with_metric,
 )
+from rushhour.operators.file_times import with_file_times
 from rushhour.operators.locations import attach_locations, consolidate_catalogs
 from rushhour.operators.profiles import hour_profile, typed_readings, with_local_hour
 from rushhour.sources.files import SNAPSHOT_FIELDS
@@ -40,20 +41,16 @@ def snapshot_lines(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return with_stamp(typed, "_file_path", "datatime", keep=[*[F.col(c) for c in typed.columns[: len(keep)]], "id", *MEASURES])
 
 
-def build_bronze(rows: DataFrame, catalogs: Sequence[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+def build_bronze(rows: DataFrame, catalogs: Sequence[DataFrame], keep: Sequence[str] = (), files: DataFrame | None = None) -> DataFrame:
     """One bronze row per snapshot line, repeats and resent files included.
 
     Columns: the parsed id, the four measures unchanged as text, the id's
     consolidated coordinates (NULL for unknown or NULL ids), the stamp text
-    and ``year_partition``, the UTC year of a valid stamp.
+    and ``year_partition``, the UTC year of a valid stamp. ``files`` as in ``with_file_times``.
     """
-    lines = snapshot_lines(rows, keep)
-    joined = attach_locations(lines, consolidate_catalogs(catalogs))
-    return joined.select(
-        *keep,
-        *BRONZE_COLUMNS[:-1],
-        partition_year(parse_stamp("datatime")).alias("year_partition"),
-    )
+    year = partition_year("_ts").alias("year_partition")
+    lines = with_file_times(rows, files=files).select(*keep, to_int("id").alias("id"), *MEASURES, F.col("_stamp").alias("datatime"), year)
+    return attach_locations(lines, consolidate_catalogs(catalogs)).select(*keep, *BRONZE_COLUMNS)
 
 
 def build_silver(bronze: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from rushhour.operators.columns import TARGET_HOURS, preview
+from rushhour.operators.file_times import with_file_times
 from rushhour.operators.profiles import hour_profile, hourly_mean, pivot_hours, typed_readings
 from rushhour.operators.quality import row_counts
 from rushhour.plans.layers import build_bronze, build_gold, build_silver
@@ -80,6 +81,15 @@ def test_filters_on_times_do_not_parse_stamps_again(spark, capsys):
     assert capsys.readouterr().out.count("RLIKE(_stamp") == 1
 
 
+def test_times_are_read_once_per_file(spark, capsys):
+    rows = _rows(spark).union(_rows(spark).limit(1).withColumn("file_path", F.lit(None).cast("string")))
+    by_file, by_line = with_file_times(rows), with_file_times(rows, max_broadcast_bytes=0)
+    assert sorted(map(str, by_file.select(by_line.columns).collect())) == sorted(map(str, by_line.collect()))
+    capsys.readouterr()
+    typed_readings(rows).explain()
+    assert "BroadcastHashJoin [file_path" in capsys.readouterr().out
+
+
 def test_years_are_written_without_a_shuffle(spark, scratch):
     rows = spark.range(40).repartition(4).selectExpr("id", "cast(2024 + id % 2 as int) as year_partition")
     setting = spark.conf.get(OPEN_FILES_SETTING)
