@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rushhour.operators.columns import DEFAULT_METRIC, TARGET_HOURS, feature_columns, filter_hours, hour_column
@@ -65,10 +65,14 @@ def rolling_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolling_quantiles(materialize(spark, daily_summaries(readings), "daily_summaries"))
 
 
+def landing_month() -> Column:
+    """First day of the UTC month in which a line landed."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros("file_modified") / 86_400_000_000).cast("int")), "month")
+
+
 def landing_months(rows: DataFrame) -> list[dt.date]:
     """First days of the UTC months in which lines landed, in order."""
-    day = F.date_from_unix_date(F.floor(F.unix_micros("file_modified") / 86_400_000_000).cast("int"))
-    return [r[0] for r in rows.select(F.trunc(day, "month").alias("month")).where("month is not null").distinct().orderBy("month").collect()]
+    return [r[0] for r in rows.select(landing_month().alias("month")).where("month is not null").distinct().orderBy("month").collect()]
 
 
 def append_gold_runs(
@@ -81,22 +85,26 @@ def append_gold_runs(
 ) -> DataFrame:
     """Append one run of gold profiles for each month of landed lines that the table at ``out`` lacks.
 
-    A run holds the locations with new lines at ``hours``. It reads the lines of its month alone: sums and
-    counts stored with earlier runs give the means over everything landed so far. Runs already stored are
-    skipped, and a run that was stopped half-way is done again. Returns the whole table.
+    A run holds the locations with new lines at ``hours``. The lines of all missing months are read once and
+    summed up by month; sums and counts stored with earlier runs give the means over everything landed so
+    far. Runs already stored are skipped, and a run that was stopped half-way is done again. Returns the whole table.
     """
     sums = [f"{kind}_{h:02d}" for h in hours for kind in ("sum", "n")]
     locations = consolidate_catalogs(catalogs)
+    months = landing_months(rows)
+    missing = [month for month in months if not path_exists(spark, f"{out}/run_month={month}/_SUCCESS")]
+    if missing:
+        start = dt.datetime(missing[0].year, missing[0].month, 1, tzinfo=dt.timezone.utc)
+        landed = rows.where((F.col("file_modified") >= F.lit(start)) & landing_month().isin(missing))
+        at = {h: F.when(F.col("hour_mx") == h, F.col("traffic_value")) for h in hours}
+        values = [f(at[h]).alias(f"{kind}_{h:02d}") for h in hours for kind, f in (("sum", F.sum), ("n", F.count))]
+        readings = filter_hours(typed_readings(landed, metric, keep=[landing_month().alias("month")]), hours)
+        monthly = materialize(spark, readings.groupBy("month", "id").agg(*values), "monthly_sums")
     earlier: list[str] = []
-    for month in landing_months(rows):
+    for month in months:
         run = f"run_month={month}"
-        if not path_exists(spark, f"{out}/{run}/_SUCCESS"):
-            start = dt.datetime(month.year, month.month, 1, tzinfo=dt.timezone.utc)
-            end = (start + dt.timedelta(days=32)).replace(day=1)
-            landed = rows.where((F.col("file_modified") >= F.lit(start)) & (F.col("file_modified") < F.lit(end)))
-            at = {h: F.when(F.col("hour_mx") == h, F.col("traffic_value")) for h in hours}
-            values = [f(at[h]).alias(f"{kind}_{h:02d}") for h in hours for kind, f in (("sum", F.sum), ("n", F.count))]
-            new = filter_hours(typed_readings(landed, metric), hours).groupBy("id").agg(*values).withColumn("_new", F.lit(True))
+        if month in missing:
+            new = monthly.where(F.col("month") == month).drop("month").withColumn("_new", F.lit(True))
             if earlier:
                 stored = spark.read.option("basePath", out).parquet(*earlier)
                 latest = stored.groupBy("id").agg(F.max_by(F.struct(*sums), "run_month").alias("_s")).select("id", "_s.*", F.lit(False).alias("_new"))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rushhour.operators.series import daily_summaries, last_before, level_shifts, rolling_quantiles
+from rushhour.operators.profiles import typed_readings
 from rushhour.plans import series
 from rushhour.plans.layers import gold_profile
 from rushhour.plans.sql_common import READINGS, TARGET_HOURS_SQL, with_ctes
@@ -86,3 +87,10 @@ def test_gold_history_holds_every_past_state(spark, data_root, scratch):
         landed = rows.where(F.col("file_modified") < F.lit(end.replace(tzinfo=dt.timezone.utc)))
         expected = gold_profile(landed, inp.catalogs()).collect()
         assert normalized(latest.values()) == normalized(map(tuple, expected))
+
+
+def test_missing_months_are_read_together(spark, data_root, scratch, monkeypatch):
+    inp, reads = Inputs(spark, f"{data_root}/sf0.001"), []
+    monkeypatch.setattr(series, "typed_readings", lambda *a, **k: reads.append(1) or typed_readings(*a, **k))
+    history = series.append_gold_runs(spark, inp.snapshot_rows(), inp.catalogs(), f"{scratch}/gold")
+    assert history.select("run_month").distinct().count() > 1 and len(reads) == 1
