@@ -77,22 +77,21 @@ def duplicate_profile(df: DataFrame) -> DataFrame:
 def quality_report(df: DataFrame, determined: Sequence[str] = ()) -> DataFrame:
     """``(columns_with_nulls, duplicate_rows)`` in one pass; ``(0, 0)`` when empty.
 
-    Columns whose value follows from the others can be named as ``determined``: rows are then told
-    apart without them, which shuffles less.
+    Rows are told apart by 128 bits of hashes and by which columns are NULL, so text is not shuffled;
+    among a billion rows, two different ones are taken for copies with odds of 1 in 10^20. Columns
+    whose value follows from the others can be named as ``determined`` and are not hashed.
     """
-    cols = df.columns
-    absent = [F.max(F.when(F.col(f"`{c}`").isNull(), True)).alias(c) for c in determined]
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in cols if c not in determined]).agg(F.count(F.lit(1)).alias("_n"), *absent)
-
-    def has_null(c: str) -> Column:
-        return F.col(f"`{c}`").isNotNull() if c in determined else F.col(f"`{c}`").isNull()
-
+    absent = [F.when(F.col(f"`{c}`").isNull(), F.lit("1")).otherwise(F.lit("0")) for c in df.columns]
+    told = [F.col(f"`{c}`") for c in df.columns if c not in determined]
+    # A hash passes over NULLs, hence the text that says where they are.
+    hashed = df.select(F.concat(*absent).alias("_nulls"), F.xxhash64(*told).alias("_a"), F.xxhash64(F.lit(1), *told).alias("_b"))
+    groups = hashed.groupBy("_nulls", "_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
     one = groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),
-        *[F.coalesce(F.max(has_null(c).cast("int")), F.lit(0)).alias(f"_h{i}") for i, c in enumerate(cols)],
+        *[F.coalesce(F.max(F.substring("_nulls", i + 1, 1).cast("int")), F.lit(0)).alias(f"_h{i}") for i in range(len(df.columns))],
     )
-    has = [F.col(f"_h{i}") for i in range(len(cols))]
+    has = [F.col(f"_h{i}") for i in range(len(df.columns))]
     total = has[0]
     for h in has[1:]:
         total = total + h

@@ -73,3 +73,10 @@ def test_repeated_lines_are_compared_after_one_shuffle_by_file(spark, capsys):
     assert list(map(tuple, found.collect())) == [("a", 3, 2, 1)]
     duplicate_lines_per_file(rows).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning(") == 1
+
+
+def test_duplicates_are_counted_without_shuffling_text(spark, capsys):
+    df = spark.createDataFrame([("a", None), (None, "a"), ("a", None), ("a", "")], "x string, y string")
+    assert tuple(quality_report(df).first()) == (2, 1)
+    quality_report(df).explain()
+    assert "hashpartitioning(x" not in capsys.readouterr().out
