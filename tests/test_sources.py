@@ -114,3 +114,10 @@ def test_parquet_tree_requires_files(spark, scratch):
     df = spark.createDataFrame([(1,)], "k int")
     df.write.parquet(f"{scratch}/tree/x=1")
     assert read_parquet_tree(spark, f"{scratch}/tree").columns == ["k"]
+
+
+def test_replaced_partitions_are_not_shuffled(spark, scratch):
+    rows = spark.range(40).repartition(4).selectExpr("id", "cast(2024 + id % 2 as int) as year_partition")
+    overwrite_partitions(rows, f"{scratch}/t")
+    stored = spark.read.parquet(f"{scratch}/t")
+    assert stored.count() == 40 and len(stored.inputFiles()) == 8
