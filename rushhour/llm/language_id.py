@@ -139,7 +139,8 @@ def language_column(model: LanguageModel, text: str | Column) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([predict_text(model, t) for t in texts], columns=["lang", "score"])
 
-    return F.pandas_udf(predict, "lang string, score double")(text)
+    # Spark would predict a deterministic column once more for every filter on it.
+    return F.pandas_udf(predict, "lang string, score double").asNondeterministic()(text)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

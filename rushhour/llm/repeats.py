@@ -26,8 +26,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_TOKENS = 1 << 18
-PIECE_TOKENS = 1 << 22
+# Tokens hashed at once, and the longest stretch of one text among them: they bound a task's working arrays.
+CHUNK_TOKENS = 1 << 16
+PIECE_TOKENS = 1 << 18
+# Rows that leave a task at once.
+ROWS_AT_ONCE = 1 << 15
 # A start holds the position in the text in its low bits, above them part of the text's hash, and on
 # top whether the row has no id; such a row has a hash of its text for a document number.
 START_BITS, TAG_BITS = 32, 30
@@ -110,11 +113,14 @@ def _as_before(runs: pd.DataFrame, columns: list[str]) -> np.ndarray:
     return same
 
 
-def _in_order(runs: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
-    """``runs`` by class and position, and True for each that has an equal run before it.
+def _in_order(found: list[pd.DataFrame]) -> tuple[pd.DataFrame, np.ndarray]:
+    """The runs of ``found`` by class and position, and True for each that has an equal run before it.
 
     Rows that repeat id and text give the same run at the same position, which is kept once.
+    ``found`` is emptied, so that memory does not hold the runs twice.
     """
+    runs = pd.concat(found, ignore_index=True)
+    found.clear()
     runs = runs.iloc[np.lexsort((runs["start"], runs["doc"], runs["start"] >= NO_ID, runs["class"], runs["anchor"]))]
     runs = runs[~_as_before(runs, ["anchor", "class", "doc", "start"])].reset_index(drop=True)
     return runs, _as_before(runs, ["anchor", "class"])
@@ -130,6 +136,10 @@ def _joined(covered: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"anchor": doc[new], "class": doc[new], "doc": doc[new], "start": start[new], "windows": -total})
 
 
+def _in_parts(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    return (rows.iloc[i : i + ROWS_AT_ONCE] for i in range(0, len(rows), ROWS_AT_ONCE))
+
+
 def _scan(pieces: Iterable[tuple[int, int, np.ndarray]], window: int, anchor: int, single: bool) -> Iterator[pd.DataFrame]:
     """Runs of one task: the first of each class, and settled stretches of the others."""
     found, chunk, size = [], [], 0
@@ -143,9 +153,10 @@ def _scan(pieces: Iterable[tuple[int, int, np.ndarray]], window: int, anchor: in
     if chunk:
         found.append(_runs_of(chunk, window, anchor, single))
     if found:
-        runs, repeated = _in_order(pd.concat(found, ignore_index=True))
-        yield runs[~repeated].sort_values(["doc", "start"])  # like rows together compress better
-        yield _joined(runs[repeated])
+        runs, repeated = _in_order(found)
+        yield from _in_parts(_joined(runs[repeated]))
+        runs = runs[~repeated]
+        yield from _in_parts(runs.sort_values(["doc", "start"]))  # like rows together compress better
 
 
 def _meets(anchor: np.ndarray, side: np.ndarray) -> np.ndarray:
@@ -157,19 +168,40 @@ def _meets(anchor: np.ndarray, side: np.ndarray) -> np.ndarray:
     return met
 
 
+def _settle_equal(batches: Iterator[pd.DataFrame], met: list) -> Iterator[pd.DataFrame]:
+    """Windows settled before, then those of runs with an equal one before them.
+
+    ``met`` receives the runs in order, and which of them these are.
+    """
+    found = [pd.DataFrame(columns=["anchor", "class", "doc", "start", "windows"], dtype="int64")]
+    for batch in batches:
+        settled = batch["windows"] < 0
+        done = batch[settled]
+        if len(done):
+            yield pd.DataFrame({"doc": done["doc"], "start": done["start"], "windows": -done["windows"], "open": False})
+        found.append(batch[~settled])
+    runs, repeated = _in_order(found)
+    met += [runs, repeated]
+    equal = runs[repeated]
+    yield from _in_parts(equal[["doc", "start"]].assign(windows=equal["windows"] & _PART, open=False))
+
+
+def _settle_single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Single windows that met by their own hash: the repeated ones. Any other is alone, whatever its anchor meets."""
+    return _settle_equal(batches, [])
+
+
 def _settle(batches: Iterator[pd.DataFrame], window: int, length: int) -> Iterator[pd.DataFrame]:
     """Runs that met by anchor (``length`` tokens): repeated windows, and those still ``open``."""
-    runs = pd.concat([pd.DataFrame(columns=["anchor", "class", "doc", "start", "windows"], dtype="int64"), *batches], ignore_index=True)
-    done = runs[runs["windows"] < 0]
-    yield pd.DataFrame({"doc": done["doc"], "start": done["start"], "windows": -done["windows"], "open": False})
-    runs, repeated = _in_order(runs[runs["windows"] > 0])
+    met: list = []
+    yield from _settle_equal(batches, met)
+    runs, repeated = met
     count, ahead, right, left = (runs["windows"].to_numpy() >> shift & _PART for shift in (0, 16, 32, 48))
-    yield runs[["doc", "start"]].assign(windows=count, open=False)[repeated]
     first, anchor, count, ahead = runs[~repeated], runs["anchor"].to_numpy()[~repeated], count[~repeated], ahead[~repeated]
     # Windows before ``low`` hold the anchor as extended to the left, those from ``high`` on to the right.
     low = np.where(_meets(anchor, left[~repeated]), 0, np.maximum(0, ahead - length + 1))
     high = np.where(_meets(anchor, right[~repeated]), count, np.minimum(count, ahead - window + 2 * length))
-    yield pd.DataFrame({"doc": first["doc"], "start": first["start"] + low, "windows": high - low, "open": True})[high > low]
+    yield from _in_parts(pd.DataFrame({"doc": first["doc"], "start": first["start"] + low, "windows": high - low, "open": True})[high > low])
 
 
 def repeated_windows(docs: DataFrame, tokenize: Tokenizer, window: int, anchor: int) -> DataFrame:
@@ -197,7 +229,8 @@ def repeated_windows(docs: DataFrame, tokenize: Tokenizer, window: int, anchor:
                 tokens = tokenize(text)
                 for run in runs:
                     start = run["start"] - tag
-                    yield doc, run["start"], tokens[start : start + run["windows"] + window - 1]
+                    # A copy, as a slice would keep all tokens of its text in memory.
+                    yield doc, run["start"], tokens[start : start + run["windows"] + window - 1].copy()
 
         return _scan(pieces(), window, anchor, True)
 
@@ -211,8 +244,8 @@ def repeated_windows(docs: DataFrame, tokenize: Tokenizer, window: int, anchor:
     settled = texts.select("doc", "tag", "text").mapInPandas(scan_texts, _RUNS).repartition("anchor").mapInPandas(settle, _SETTLED)
     # All columns are kept, so that both joins read one and the same shuffle of the texts.
     asked = texts.join(by_document(settled.where("open"), "runs"), ["doc", "tag"])
-    single = asked.mapInPandas(scan_open, _RUNS).repartition("class").mapInPandas(settle, _SETTLED)
-    repeats = settled.where("not open").unionByName(single.where("not open")).select("doc", "start", "windows")
+    single = asked.mapInPandas(scan_open, _RUNS).repartition("class").mapInPandas(_settle_single, _SETTLED)
+    repeats = settled.where("not open").unionByName(single).select("doc", "start", "windows")
     found = texts.join(by_document(repeats, "found"), ["doc", "tag"], "left")
     start = F.transform("found", lambda r: F.struct((r["start"] - F.col("tag")).alias("start"), r["windows"].alias("windows")))
     return found.select("row", "text", start.alias("repeats"))

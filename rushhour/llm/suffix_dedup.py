@@ -64,7 +64,9 @@ def remove_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str)
     A document of which nothing but white space is left goes; one that had no text before stays.
     ``n_chars``, where present, follows the text.
     """
-    found = repeated_bytes(docs).select("row", "text", "repeats", F.pandas_udf(_cut, "string")("text", "repeats").alias("cut"))
+    # Spark would cut a deterministic column twice, once for the filter below and once for the result.
+    cut = F.pandas_udf(_cut, "string").asNondeterministic()
+    found = repeated_bytes(docs).select("row", "text", "repeats", cut("text", "repeats").alias("cut"))
     found = found.where("repeats is null or trim(cut) != ''")
     columns = {"text": F.col("cut"), "n_chars": F.when(F.col("repeats").isNull(), F.col("row.n_chars")).otherwise(F.length("cut")).cast("long")} if "n_chars" in docs.columns else {"text": F.col("cut")}
     return found.select(*[columns.get(n, F.col("row")[n]).alias(n) for n in docs.columns])

@@ -54,3 +54,9 @@ def test_few_labels(spark, langs):
     model = fit_language_model(docs)
     other = spark.createDataFrame([("whale",)], "text string").select(language_column(model, "text").alias("p"))
     assert other.first()["p"]["lang"] == (langs[0] if langs else "und")
+
+
+def test_languages_are_predicted_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "the thing", "en")], "doc_id long, text string, lang string")
+    keep_identified(spark, docs, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from rushhour.llm import repeats
@@ -91,3 +92,21 @@ def test_many_rows_without_id_stay_apart(spark):
     assert got.pop(-1) == shared and len(got) == 3000
     # A few first letters repeat together with the end of the shared text.
     assert all(own[n].endswith(text) and len(own[n]) - len(text) < 16 for n, text in got.items())
+
+
+def test_single_windows_without_an_equal_one_leave_no_rows():
+    draw = np.random.default_rng(5)
+    shared = draw.integers(0, 1 << 64, 60, np.uint64)
+    texts = [np.r_[draw.integers(0, 1 << 64, 40, np.uint64), shared, draw.integers(0, 1 << 64, 40, np.uint64)] for _ in range(50)]
+    texts.append(texts[0][10:115])
+    windows = repeats._scan(((doc, 0, tokens) for doc, tokens in enumerate(texts)), 100, 32, True)
+    # Every window holds the shared stretch, but only the last text repeats whole ones.
+    settled = list(repeats._settle_single(windows))
+    assert {(d, s, n) for rows in settled for d, s, n in zip(rows["doc"], rows["start"], rows["windows"])} == {(50, 0, 6)}
+    assert sum(map(len, settled)) == 1
+
+
+def test_texts_are_cut_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    remove_repeated_text(spark, docs, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
