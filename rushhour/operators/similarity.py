@@ -109,6 +109,15 @@ def pivot_index(points: DataFrame) -> PivotIndex | None:
     return PivotIndex(homed.drop("apart"), pivots, reach, size)
 
 
+def pairs_within_bound(asked: DataFrame, there: DataFrame, n_dims: int) -> DataFrame:
+    """``(shape, distance, ids)``: the points of each asked ``home`` that lie at most ``bound`` from ``vec``.
+
+    A group that may hold a near point holds many far ones, which go here, before anything is sorted.
+    """
+    pairs = asked.join(there, "home").select("shape", "bound", _distance("vec", "other", n_dims).alias("distance"), "ids")
+    return pairs.where(F.col("distance") <= F.col("bound")).select("shape", "distance", "ids")
+
+
 def nearest_neighbors(points: DataFrame, n_dims: int, k: int = 5) -> DataFrame:
     """The ``k`` nearest other points of every point (Euclidean), ties by smaller id.
 
@@ -128,15 +137,18 @@ def nearest_neighbors(points: DataFrame, n_dims: int, k: int = 5) -> DataFrame:
     there = index.points.select("home", F.col("vec").alias("other"), "ids")
 
     def search(asked: DataFrame, groups: Column) -> DataFrame:
-        pairs = asked.select("shape", "vec", groups.alias("home")).join(there, "home")
-        found = pairs.select("shape", _distance("vec", "other", n_dims).alias("distance"), F.explode("ids").alias("neighbor_id"))
+        pairs = pairs_within_bound(asked.select("shape", "vec", "bound", groups.alias("home")), there, n_dims)
+        found = pairs.select("shape", "distance", F.explode("ids").alias("neighbor_id"))
         rank = F.row_number().over(Window.partitionBy("shape").orderBy("distance", "neighbor_id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= k + 1)
 
-    close = search(index.points.withColumn("wanted", F.lit(k + 1)), index.close_groups("vec", "wanted")).groupBy("shape")
+    anywhere = index.points.withColumns({"wanted": F.lit(k + 1), "bound": F.lit(float("inf"))})
+    close = search(anywhere, index.close_groups("vec", "wanted")).groupBy("shape")
     farthest = F.when(F.count("*") > k, F.max("distance")).otherwise(float("inf"))
     bounds = materialize(spark, close.agg(farthest.alias("bound")), "neighbor_bounds")
-    near = search(index.points.join(bounds, "shape"), index.groups_within("vec", "bound")).groupBy("shape").agg(
+    # A small table comes in one piece, but is compared with a large part of itself: as many tasks as groups share that.
+    asked = index.points.join(bounds, "shape").repartition(len(index.pivots))
+    near = search(asked, index.groups_within("vec", "bound")).groupBy("shape").agg(
         F.array_sort(F.collect_list(F.struct("distance", "neighbor_id"))).alias("near")
     )
     answers = index.points.select("shape", "vec").join(near, "shape").select("vec", "near")

@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from rushhour.operators.similarity import correlated_pairs, nearest_neighbors, pivot_index
+from rushhour.operators.similarity import correlated_pairs, nearest_neighbors, pairs_within_bound, pivot_index
 
 
 def _points(n, dims, seed):
@@ -83,3 +83,9 @@ def test_compared_share_falls_as_points_grow(spark):
 
     small, large = share(100), share(3000)
     assert large < small / 2 and large < 0.1
+
+
+def test_far_points_of_a_group_are_not_ranked(spark):
+    asked = spark.createDataFrame([(1, [0.0], 1.0, 0)], "shape int, vec array<double>, bound double, home int")
+    there = spark.createDataFrame([(0, [float(i)], [i]) for i in range(50)], "home int, other array<double>, ids array<int>")
+    assert sorted(r.ids[0] for r in pairs_within_bound(asked, there, 1).collect()) == [0, 1]
