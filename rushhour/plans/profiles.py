@@ -363,11 +363,12 @@ def approx_metric_quantiles_per_hour(spark: SparkSession, tables_dir: str, accur
     """Approximate median, 90th and 99th percentile of the metric at each target hour.
 
     ``percentile_approx`` keeps a bounded quantile summary per task (rank
-    error about 1/accuracy) and returns values that occur in the data.
+    error about 1/accuracy) and returns values that occur in the data. It passes over NULLs, so no
+    filter has to parse the values a second time.
     """
-    r = filter_hours(_readings(spark, tables_dir)).where(F.col("traffic_value").isNotNull())
+    r = filter_hours(_readings(spark, tables_dir))
     q = F.percentile_approx("traffic_value", [0.5, 0.9, 0.99], accuracy)
-    per = r.groupBy("hour_mx").agg(F.count(F.lit(1)).alias("n_values"), q.alias("_q"))
+    per = r.groupBy("hour_mx").agg(F.count("traffic_value").alias("n_values"), q.alias("_q")).where(F.col("n_values") > 0)
     return per.select("hour_mx", "n_values", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
