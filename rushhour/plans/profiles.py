@@ -281,14 +281,16 @@ FROM prof p LEFT JOIN locations l ON p.id = l.id
 
 def profile_drift_between_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of each location's mean at each target hour from 2024 to 2025."""
-    r = filter_hours(_readings(spark, tables_dir)).where(F.col("id").isNotNull())
+    r = filter_hours(_readings(spark, tables_dir))
     r = r.withColumn("year", F.year("ts")).where(F.col("year").isin(2024, 2025))
+    # Lines without an id are dropped by counting, as a plain filter would parse every id twice.
     per = r.groupBy("id", "hour_mx").agg(
+        F.count("id").alias("n_known"),
         F.avg(F.when(F.col("year") == 2024, F.col("traffic_value"))).alias("mean_2024"),
         F.avg(F.when(F.col("year") == 2025, F.col("traffic_value"))).alias("mean_2025"),
     )
-    both = per.where(F.col("mean_2024").isNotNull() & F.col("mean_2025").isNotNull())
-    return both.withColumn("diff", F.col("mean_2025") - F.col("mean_2024"))
+    both = per.where((F.col("n_known") > 0) & F.col("mean_2024").isNotNull() & F.col("mean_2025").isNotNull())
+    return both.drop("n_known").withColumn("diff", F.col("mean_2025") - F.col("mean_2024"))
 
 
 PROFILE_DRIFT_BETWEEN_YEARS_SQL = with_ctes(READINGS) + f"""

@@ -24,6 +24,11 @@ def _seen(monkeypatch, module):
     return stored
 
 
+def test_drift_between_years(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "_readings", lambda *_: typed_readings(_rows(spark)))
+    assert not _parsing_filters(profiles.profile_drift_between_years(spark, ""))
+
+
 def test_approximate_quantiles(spark, monkeypatch):
     monkeypatch.setattr(profiles, "_readings", lambda *_: typed_readings(_rows(spark)))
     quantiles = profiles.approx_metric_quantiles_per_hour(spark, "")
