@@ -29,6 +29,14 @@ def test_drift_between_years(spark, monkeypatch):
     assert not _parsing_filters(profiles.profile_drift_between_years(spark, ""))
 
 
+def test_congested_locations(spark):
+    from pyspark.sql import functions as F
+
+    congested = neighbours.congested_locations(typed_readings(_rows(spark), keep=[F.lower("predominant_color").alias("color")]))
+    assert not _parsing_filters(congested)
+    assert [(r.id, r.value) for r in congested.collect()] == [(1, 0.5)]
+
+
 def test_approximate_quantiles(spark, monkeypatch):
     monkeypatch.setattr(profiles, "_readings", lambda *_: typed_readings(_rows(spark)))
     quantiles = profiles.approx_metric_quantiles_per_hour(spark, "")
