@@ -29,6 +29,14 @@ def test_drift_between_years(spark, monkeypatch):
     assert not _parsing_filters(profiles.profile_drift_between_years(spark, ""))
 
 
+def test_congestion_spread(spark, monkeypatch):
+    stored = _seen(monkeypatch, neighbours)
+    points = spark.createDataFrame([(1, -103.0, 20.0)], "id int, Coordx double, Coordy double")
+    neighbours.congestion_spread(typed_readings(_rows(spark)), points)
+    assert not _parsing_filters(stored[0])
+    assert [r.id for r in stored[0].collect()] == [1]
+
+
 def test_congested_locations(spark):
     from pyspark.sql import functions as F
 
