@@ -51,9 +51,9 @@ def hourly_slots(readings: DataFrame, hours: Sequence[int] = TARGET_HOURS) -> Da
     ``readings`` has ``id``, ``local_ts`` and ``traffic_value``. Lines of one location and time give their
     mean. ``carried`` tells that the reading is from before the slot.
     """
-    known = readings.where("id is not null and local_ts is not null and traffic_value is not null")
-    instants = known.groupBy("id", "local_ts").agg(F.avg("traffic_value").alias("traffic_value"))
-    instants = materialize(readings.sparkSession, instants, "instants")
+    # Lines without an id or a value go after they are counted, as a filter on them would parse each text twice.
+    instants = readings.where("local_ts is not null").groupBy("id", "local_ts").agg(F.avg("traffic_value").alias("traffic_value"), F.count("id").alias("n"))
+    instants = materialize(readings.sparkSession, instants.where("n > 0 and traffic_value is not null").drop("n"), "instants")
     dates = instants.select("id", F.to_date("local_ts").cast("timestamp_ntz").alias("day")).distinct()
     start = F.col("day") + F.make_dt_interval(F.lit(0), F.col("hour"))
     slots = dates.withColumn("hour", F.explode(F.array(*[F.lit(h) for h in hours]))).select("id", start.alias("slot_start"))

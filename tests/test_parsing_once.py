@@ -37,6 +37,13 @@ def test_congestion_spread(spark, monkeypatch):
     assert [r.id for r in stored[0].collect()] == [1]
 
 
+def test_two_hour_series(spark, monkeypatch):
+    stored = _seen(monkeypatch, series)
+    series.hourly_slots(typed_readings(_rows(spark)))
+    assert not _parsing_filters(stored[0])
+    assert [r.id for r in stored[0].collect()] == [1]
+
+
 def test_congested_locations(spark):
     from pyspark.sql import functions as F
 
