@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rushhour.functions.paths import is_csv_name
+from rushhour.functions.stamps import derived_once
 from rushhour.operators.columns import DEFAULT_METRIC
 from rushhour.operators.profiles import typed_readings
 
@@ -192,4 +193,5 @@ def judged_readings(rows: DataFrame, metric: str = DEFAULT_METRIC) -> DataFrame:
     """
     typed = typed_readings(rows, metric, keep=["file_path", F.col("id").alias("id_text"), F.col(metric).alias("value_text")])
     checks = {"bad_id": "id", "bad_stamp": "ts", "bad_value": "traffic_value"}
-    return typed.withColumn("reasons", F.array_compact(F.array(*[F.when(F.col(c).isNull(), reason) for reason, c in checks.items()])))
+    reasons = F.array_compact(F.array(*[F.when(F.col(c).isNull(), reason) for reason, c in checks.items()]))
+    return typed.select("*", derived_once(reasons).alias("reasons"))

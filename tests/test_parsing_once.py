@@ -52,6 +52,12 @@ def test_congested_locations(spark):
     assert [(r.id, r.value) for r in congested.collect()] == [(1, 0.5)]
 
 
+def test_quarantine(spark):
+    bad = judged_readings(_rows(spark)).where("size(reasons) > 0")
+    assert not _parsing_filters(bad)
+    assert sorted(r.id_text for r in bad.collect()) == ["2.0", "n/a"]
+
+
 def test_approximate_quantiles(spark, monkeypatch):
     monkeypatch.setattr(profiles, "_readings", lambda *_: typed_readings(_rows(spark)))
     quantiles = profiles.approx_metric_quantiles_per_hour(spark, "")
